@@ -145,3 +145,90 @@ def cleaning_rejects(parsed: DataFrame) -> DataFrame:
         F.lit(None).cast("array<string>").alias("missing"),
     )
     return incomplete.unionByName(duplicates)
+
+
+def _num_sql(x: str) -> str:
+    """SQL text of the lenient text-to-int rule for expression ``x``."""
+    return (
+        f"CASE WHEN regexp_matches(trim({x}), '^[+-]?$') THEN 0 "
+        f"WHEN regexp_matches(trim({x}), '^[+-]?[0-9]+$') THEN try_cast(trim({x}) AS INTEGER) END"
+    )
+
+
+_AZ = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+
+# Reference SQL of the parsed staging rows, over a view named raw_listings.
+PARSED_LISTINGS_SQL = f"""
+WITH p0 AS (
+  SELECT seq, batch_id, crawled_at, links, address, details, price,
+         instr(translate(links, {_AZ}), '_zpid') AS zp,
+         instr(address, ',') AS c1,
+         translate(details, {_AZ}) AS dl
+  FROM raw_listings
+), p1 AS (
+  SELECT *,
+         CASE WHEN zp > 0 THEN substr(links, 1, zp - 1) END AS head,
+         CASE WHEN c1 > 0 AND instr(substr(address, c1 + 1), ',') > 0
+              THEN c1 + instr(substr(address, c1 + 1), ',') ELSE 0 END AS c2,
+         instr(dl, ' bd') AS p_bd, instr(dl, ' ba') AS p_ba, instr(dl, 'sqft') AS p_sq,
+         instr(details, ' ') AS p_sp
+  FROM p0
+), p2 AS (
+  SELECT *,
+         CASE WHEN p_sp > 1 THEN substr(details, 1, p_sp - 1) ELSE '' END AS word,
+         CASE WHEN p_ba > 1 THEN substr(details, 1, p_ba - 1) ELSE '' END AS before_ba,
+         CASE WHEN p_ba > 0 AND p_sq > p_ba + 3 THEN replace(substr(details, p_ba + 3, p_sq - p_ba - 3), ',', '')
+              WHEN p_ba > 0 AND p_sq > p_ba THEN '' END AS area,
+         CASE WHEN price IS NULL THEN NULL
+              WHEN instr(price, '.') > 0 OR instr(price, '--') > 0 THEN NULL
+              ELSE replace(replace(replace(replace(replace(price, '$', ''), ',', ''), '+', ''), 'K', '000'), 'k', '000')
+         END AS price_text
+  FROM p1
+)
+SELECT seq, batch_id, crawled_at,
+  CASE WHEN zp > 0 AND instr(head, '/') > 0
+       THEN substr(head, length(head) - instr(reverse(head), '/') + 2) END AS house_id,
+  CASE WHEN c1 > 0 THEN substr(address, 1, c1 - 1) ELSE address END AS street,
+  CASE WHEN c1 > 0 AND c2 > 0 THEN ltrim(substr(address, c1 + 1, c2 - c1 - 1)) END AS city,
+  CASE WHEN c1 > 0 AND c2 > 0 THEN ltrim(substr(address, c2 + 1, 3)) END AS state,
+  CASE WHEN length(rtrim(address)) >= 5 THEN right(rtrim(address), 5) END AS zip_code,
+  CASE WHEN p_bd > 0 AND regexp_matches(word, '^([+-]|[+-]?[0-9.,]+)$') THEN {_num_sql("word")}
+       WHEN p_ba > 0 AND instr(translate(before_ba, {_AZ}), 'studio') > 0 THEN 0 END AS bedrooms,
+  CASE WHEN p_ba > 1 THEN {_num_sql("substr(details, p_ba - 1, 1)")}
+       WHEN p_ba = 1 THEN 0 END AS bathrooms,
+  CASE WHEN p_ba > 0 AND p_sq > p_ba AND instr(substr(details, p_ba + 3), '--') = 0
+       THEN {_num_sql("area")} END AS sqft,
+  {_num_sql("price_text")} AS price
+FROM p2
+"""
+
+_FIELDS_SQL = "house_id, street, city, state, zip_code, bedrooms, bathrooms, sqft, price"
+_COMPLETE_SQL = " AND ".join(f"{c} IS NOT NULL" for c in PARSED_FIELDS)
+
+# Reference SQL of parse_listing_fields.
+PARSE_LISTING_FIELDS_SQL = f"SELECT seq, {_FIELDS_SQL} FROM ({PARSED_LISTINGS_SQL})"
+
+# Reference SQL of the room-detail parse.
+PARSE_ROOM_DETAILS_SQL = f"SELECT seq, bedrooms, bathrooms, sqft FROM ({PARSED_LISTINGS_SQL})"
+
+# Reference SQL of dedup_listings: the lowest seq per house id, NULL ids one group.
+DEDUP_LISTINGS_SQL = f"""
+SELECT seq, {_FIELDS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY house_id ORDER BY seq) AS rn FROM ({PARSED_LISTINGS_SQL})
+) WHERE rn = 1
+"""
+
+# Reference SQL of clean_staging.
+CLEAN_STAGING_SQL = f"SELECT {_FIELDS_SQL} FROM ({DEDUP_LISTINGS_SQL}) WHERE {_COMPLETE_SQL}"
+
+# Reference SQL of cleaning_rejects.
+CLEANING_REJECTS_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY house_id ORDER BY seq) AS rn FROM ({PARSED_LISTINGS_SQL})
+)
+SELECT seq, house_id, 'duplicate' AS reason, CAST(NULL AS VARCHAR[]) AS missing FROM ranked WHERE rn > 1
+UNION ALL
+SELECT seq, house_id, 'incomplete' AS reason,
+       list_filter([{", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in PARSED_FIELDS)}], lambda x: x IS NOT NULL) AS missing
+FROM ranked WHERE rn = 1 AND NOT ({_COMPLETE_SQL})
+"""

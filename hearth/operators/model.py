@@ -311,3 +311,68 @@ def constraint_violations(model: Model) -> DataFrame:
         one = _violations(table, rule, df)
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def _model_sql() -> dict[str, str]:
+    from hearth.operators.clean import PARSED_FIELDS, PARSED_LISTINGS_SQL
+
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in PARSED_FIELDS)
+    tiers = ", ".join(f"({i}, '{n}', {lo}, {hi})" for i, n, lo, hi in PRICE_TIERS)
+    # The load as defined: every batch b cleans all rows of batches up to b.
+    base = f"""
+WITH parsed AS ({PARSED_LISTINGS_SQL}),
+batches AS (SELECT DISTINCT batch_id AS b FROM raw_listings),
+prefix AS (SELECT p.*, batches.b FROM parsed p JOIN batches ON p.batch_id <= batches.b WHERE p.house_id IS NOT NULL),
+clean_b AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY b, house_id ORDER BY seq) AS rn FROM prefix)
+  WHERE rn = 1 AND {complete}
+),
+keyed AS (SELECT *, lower(rtrim(state)) AS sk, lower(rtrim(city)) AS ck FROM clean_b),
+state_first AS (SELECT sk, min(b) AS b0 FROM keyed GROUP BY sk),
+states AS (
+  SELECT CAST(row_number() OVER (ORDER BY f.b0, f.sk) AS INTEGER) AS state_id,
+         (SELECT min(rtrim(k.state)) FROM keyed k WHERE k.sk = f.sk AND k.b = f.b0) AS state, f.sk
+  FROM state_first f
+),
+city_rows AS (SELECT k.*, s.state_id FROM keyed k JOIN states s ON k.sk = s.sk),
+city_first AS (SELECT ck, state_id, min(b) AS b0 FROM city_rows GROUP BY ck, state_id),
+cities AS (
+  SELECT CAST(row_number() OVER (ORDER BY f.b0, f.ck, f.state_id) AS INTEGER) AS city_id,
+         (SELECT min(rtrim(c.city)) FROM city_rows c WHERE c.ck = f.ck AND c.state_id = f.state_id AND c.b = f.b0) AS city,
+         f.state_id, f.ck
+  FROM city_first f
+),
+price_tiers AS (
+  SELECT CAST(t.tier_id AS INTEGER) AS tier_id, t.tier, CAST(t.min_price AS DOUBLE) AS min_price, CAST(t.max_price AS DOUBLE) AS max_price
+  FROM (VALUES {tiers}) AS t(tier_id, tier, min_price, max_price)
+),
+banded AS (
+  SELECT k.*, t.tier_id, row_number() OVER (PARTITION BY k.house_id ORDER BY k.b) AS first_in_band
+  FROM keyed k JOIN price_tiers t ON k.price BETWEEN t.min_price AND t.max_price
+),
+entered AS (SELECT * FROM banded WHERE first_in_band = 1),
+properties AS (
+  SELECT e.house_id, CAST(e.price AS DOUBLE) AS price, CAST(e.sqft AS DOUBLE) AS sqft, s.state_id, c.city_id,
+         e.tier_id, e.street, e.bedrooms, e.bathrooms
+  FROM entered e JOIN states s ON e.sk = s.sk JOIN cities c ON c.ck = e.ck AND c.state_id = s.state_id
+),
+wide AS (
+  SELECT p.house_id, p.price, p.sqft, p.street, s.state, c.city, t.tier, t.min_price, t.max_price,
+         p.bedrooms, p.bathrooms
+  FROM properties p JOIN states s ON p.state_id = s.state_id JOIN cities c ON p.city_id = c.city_id
+  JOIN price_tiers t ON p.tier_id = t.tier_id
+)
+"""
+    return {
+        "load_states": base + "SELECT state_id, state FROM states",
+        "load_cities": base + "SELECT city_id, city, state_id FROM cities",
+        "load_model": base + "SELECT house_id, price, sqft, state_id, city_id, tier_id, street FROM properties",
+        "load_property_details": base + "SELECT house_id, bedrooms, bathrooms FROM properties",
+        "build_wide_listings": base + "SELECT * FROM wide",
+        "_base": base,
+    }
+
+
+# Reference SQL of the loaded model, stated per batch as the load defines it.
+MODEL_SQL = _model_sql()
+WIDE_LISTINGS_SQL = MODEL_SQL["build_wide_listings"]

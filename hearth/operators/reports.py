@@ -208,3 +208,48 @@ def price_per_sqft_by_city(wide: DataFrame) -> DataFrame:
         F.median("price").cast("double").alias("median_price"),
         _price_per_sqft().alias("avg_price_per_sqft"),
     )
+
+
+def _reports_sql() -> dict[str, str]:
+    from hearth.operators.model import MODEL_SQL
+
+    base = MODEL_SQL["_base"]
+    pivot = ", ".join(
+        f"coalesce(sum(CASE WHEN tier = '{name}' THEN pct END), 0.0) AS {col}"
+        for (_, name, _, _), col in zip(PRICE_TIERS, TIER_COLUMNS)
+    )
+    share = (
+        "SELECT city, tier, n, 100.0 * n / sum(n) OVER (PARTITION BY city) AS pct "
+        "FROM (SELECT city, tier, count(*) AS n FROM wide GROUP BY city, tier)"
+    )
+    ppsf = "avg(CASE WHEN sqft > 0 THEN price / sqft END)"
+    return {
+        "tier_distribution": base
+        + "SELECT tier, n, 100.0 * n / total AS pct, total FROM "
+        "(SELECT tier, count(*) AS n, sum(count(*)) OVER () AS total FROM wide GROUP BY tier)",
+        "average_price_sqft": base + "SELECT avg(price) AS avg_price, avg(sqft) AS avg_sqft FROM wide",
+        "bedroom_profile": base
+        + "SELECT bedrooms, avg(price) AS avg_price, avg(sqft) AS avg_sqft FROM wide "
+        "WHERE bedrooms IS NOT NULL AND bedrooms < 10 GROUP BY bedrooms",
+        "city_tier_counts": base + "SELECT city, tier, count(*) AS n FROM wide GROUP BY city, tier",
+        "city_tier_share": base + share,
+        "city_tier_pivot": base + f"SELECT city, {pivot} FROM ({share}) GROUP BY city",
+        "price_bounds": base + "SELECT min(price) AS min_price, max(price) AS max_price FROM wide",
+        "filter_options": base
+        + "SELECT DISTINCT 'state' AS kind, state AS value FROM wide UNION ALL "
+        "SELECT DISTINCT 'city' AS kind, city AS value FROM wide",
+        "top_cities_by_price": base
+        + "SELECT city, avg(price) AS avg_price, avg(price) / 1000000.0 AS avg_price_millions FROM wide "
+        "GROUP BY city ORDER BY avg_price DESC, city ASC LIMIT 5",
+        "market_summary_by_state": base
+        + f"SELECT state, count(*) AS n_listings, avg(price) AS avg_price, min(price) AS min_price, "
+        f"max(price) AS max_price, avg(sqft) AS avg_sqft, {ppsf} AS avg_price_per_sqft FROM wide GROUP BY state",
+        "price_per_sqft_by_city": base
+        + f"SELECT state, city, count(*) AS n_listings, CAST(median(price) AS DOUBLE) AS median_price, "
+        f"{ppsf} AS avg_price_per_sqft FROM wide GROUP BY state, city",
+        "filter_listings": base + "SELECT * FROM wide WHERE price BETWEEN 0 AND 99000000",
+    }
+
+
+# Reference SQL of the unfiltered reports over the wide view.
+REPORTS_SQL = _reports_sql()

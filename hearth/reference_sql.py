@@ -1 +1,22 @@
-ORACLE_SQL = {}
+"""Reference SQL of the queries, gathered from the modules that define them."""
+
+from hearth.operators.clean import (
+    CLEAN_STAGING_SQL,
+    CLEANING_REJECTS_SQL,
+    DEDUP_LISTINGS_SQL,
+    PARSE_LISTING_FIELDS_SQL,
+    PARSE_ROOM_DETAILS_SQL,
+)
+
+from hearth.operators.model import MODEL_SQL
+from hearth.operators.reports import REPORTS_SQL
+
+ORACLE_SQL = {
+    **{k: v for k, v in MODEL_SQL.items() if not k.startswith("_")},
+    **REPORTS_SQL,
+    "parse_listing_fields": PARSE_LISTING_FIELDS_SQL,
+    "parse_room_details": PARSE_ROOM_DETAILS_SQL,
+    "dedup_listings": DEDUP_LISTINGS_SQL,
+    "clean_staging": CLEAN_STAGING_SQL,
+    "cleaning_rejects": CLEANING_REJECTS_SQL,
+}

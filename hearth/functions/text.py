@@ -31,9 +31,12 @@ def ascii_lower(c: Column | str) -> Column:
     """Lower-case ASCII letters only; the string keeps its length.
 
     Marker searches ignore case but must report positions in the original
-    text, which a full Unicode lower-casing could shift.
+    text, which a full Unicode lower-casing could shift.  Text that is
+    all ASCII (as many characters as bytes) takes the fast built-in
+    lower-casing, which is the same there; other text maps A-Z by table.
     """
-    return F.translate(_col(c), _UPPER, _LOWER)
+    c = _col(c)
+    return F.when(F.length(c) == F.octet_length(c), F.lower(c)).otherwise(F.translate(c, _UPPER, _LOWER))
 
 
 def substr_from(c: Column, pos: Column) -> Column:
@@ -169,7 +172,11 @@ def parse_price(price: Column | str) -> Column:
     """
     p = _col(price)
     rejected = (F.instr(p, ".") > 0) | (F.instr(p, "--") > 0)
-    digits = F.regexp_replace(F.translate(p, "$,+", ""), "[Kk]", "000")
+    digits = p
+    for mark in ("$", ",", "+"):
+        digits = F.replace(digits, F.lit(mark), F.lit(""))
+    for k in ("K", "k"):
+        digits = F.replace(digits, F.lit(k), F.lit("000"))
     return F.when(~rejected, lenient_int(digits))
 
 

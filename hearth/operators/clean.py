@@ -87,8 +87,10 @@ def earliest_per_key(df: DataFrame, key: list[str], order: str, cols: list[str])
     result.
     """
     other = [c for c in cols if c not in key and c != order]
-    packed = F.min(F.struct(order, *other)).alias("_w")
-    return df.groupBy(*key).agg(packed).select(*key, F.col(f"_w.{order}").alias(order), *(F.col(f"_w.{c}").alias(c) for c in other))
+    packed = F.min_by(F.struct(order, *other), order).alias("_w")
+    return df.groupBy(*key).agg(packed).select(
+        *key, F.col(f"_w.{order}").alias(order), *(F.col(f"_w.{c}").alias(c) for c in other)
+    )
 
 
 def dedup_listings(parsed: DataFrame) -> DataFrame:

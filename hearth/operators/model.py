@@ -110,9 +110,17 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.withColumn("state_key", key_text("state")).withColumn("city_key", key_text("city"))
 
 
-def model_tables(spark: SparkSession, parsed: DataFrame) -> Model:
-    """The model as loading every batch in ascending order leaves it, as one plan."""
+def model_tables(spark: SparkSession, parsed: DataFrame, materialize: bool = True) -> Model:
+    """The model as loading every batch in ascending order leaves it.
+
+    The complete winner changes feed the state, city and property branches;
+    with ``materialize`` they are checkpointed once to the shared
+    checkpoint folder (at most one row per house and batch), so the
+    staging table is scanned and parsed once, not once per branch.
+    """
     entered = _keyed(winner_changes(parsed).filter(is_complete()))
+    if materialize:
+        entered = entered.checkpoint()
 
     first_state = entered.groupBy("state_key").agg(
         F.min(F.struct("batch_id", F.rtrim("state").alias("spelling"))).alias("f")

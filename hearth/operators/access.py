@@ -141,3 +141,22 @@ def write_bursts(events: DataFrame, threshold: int = 50, window: str = "10 minut
         F.col("w.end").alias("window_end"),
         "n_writes",
     )
+
+
+# Reference SQL of the access reports, over views named as the stored tables.
+AUDIT_EVENTS_SQL = """
+SELECT event_id, event_time, principal, database_name, action, object_name, succeeded FROM audit_log
+WHERE database_name = 'listings_db' AND upper(trim(action)) IN ('SELECT', 'INSERT', 'UPDATE', 'DELETE', 'EXECUTE')
+"""
+
+PERMISSION_REPORT_SQL = """
+SELECT q.name AS user_name, q.type AS user_type, p.permission, p.state, p.class_desc, p.object_name
+FROM permissions p JOIN principals q ON p.grantee_id = q.principal_id
+WHERE q.name = 'admin_user'
+"""
+
+AUDIT_ACTIVITY_DAILY_SQL = """
+SELECT principal, upper(trim(action)) AS action, CAST(event_time AS DATE) AS day, count(*) AS n_events,
+       count(*) FILTER (WHERE NOT succeeded) AS n_failed
+FROM audit_log GROUP BY principal, upper(trim(action)), CAST(event_time AS DATE)
+"""

@@ -115,3 +115,43 @@ def property_price_scd2(parsed: DataFrame) -> DataFrame:
         F.col("batch_id").alias("valid_from_batch"),
         F.lead("batch_id").over(w).alias("valid_to_batch"),
     ).withColumn("is_current", F.col("valid_to_batch").isNull())
+
+
+def _history_sql() -> dict[str, str]:
+    from hearth.operators.clean import PARSED_LISTINGS_SQL
+
+    parsed = f"({PARSED_LISTINGS_SQL})"
+    return {
+        "listing_price_history": f"""
+SELECT house_id, batch_id, count(*) AS n_obs, min(crawled_at) AS first_seen_at,
+       arg_min(price, seq) FILTER (WHERE price IS NOT NULL) AS price, min(price) AS min_price, max(price) AS max_price
+FROM {parsed} WHERE house_id IS NOT NULL GROUP BY house_id, batch_id
+""",
+        "new_listings_per_batch": f"""
+WITH p AS {parsed},
+seen AS (SELECT DISTINCT batch_id, house_id FROM p WHERE house_id IS NOT NULL),
+first AS (SELECT house_id, min(batch_id) AS batch_id FROM seen GROUP BY house_id)
+SELECT r.batch_id, r.n_rows, coalesce(l.n, 0) AS n_listings, coalesce(f.n, 0) AS n_new
+FROM (SELECT batch_id, count(*) AS n_rows FROM p GROUP BY batch_id) r
+LEFT JOIN (SELECT batch_id, count(*) AS n FROM seen GROUP BY batch_id) l ON r.batch_id = l.batch_id
+LEFT JOIN (SELECT batch_id, count(*) AS n FROM first GROUP BY batch_id) f ON r.batch_id = f.batch_id
+""",
+        "stale_listings": f"""
+WITH p AS {parsed}, t AS (SELECT max(crawled_at) AS t FROM p)
+SELECT house_id, max(crawled_at) AS last_seen_at, arg_max(seq, (crawled_at, seq)) AS last_seq, count(*) AS n_obs
+FROM p WHERE house_id IS NOT NULL GROUP BY house_id
+HAVING max(crawled_at) < (SELECT t FROM t) - INTERVAL 60 DAY
+""",
+        "price_changes": f"""
+WITH p AS (SELECT house_id, seq, crawled_at, price FROM {parsed} WHERE house_id IS NOT NULL AND price IS NOT NULL),
+l AS (SELECT *, lag(price) OVER (PARTITION BY house_id ORDER BY seq) AS old_price FROM p)
+SELECT house_id, seq, crawled_at, old_price, price AS new_price,
+       CASE WHEN old_price <> 0 THEN 100.0 * (price - old_price) / old_price END AS change_pct
+FROM l WHERE old_price IS NOT NULL AND price <> old_price
+""",
+        "first_detail_links": "SELECT seq, links FROM (SELECT seq, links FROM raw_listings ORDER BY seq LIMIT 20) WHERE links IS NOT NULL",
+    }
+
+
+# Reference SQL of the listing history queries.
+HISTORY_SQL = _history_sql()

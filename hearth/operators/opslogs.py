@@ -117,12 +117,12 @@ def backup_chain_check(sets: DataFrame) -> DataFrame:
 
 def backup_duration_stats(sets: DataFrame) -> DataFrame:
     """Per database and type: sets, unfinished sets, mean and longest duration in seconds."""
-    seconds = (ntz_micros("finished_at") - ntz_micros("started_at")) / F.lit(1e6)
+    micros = ntz_micros("finished_at") - ntz_micros("started_at")
     return sets.groupBy("database_name", "type").agg(
         F.count(F.lit(1)).alias("n_sets"),
         F.count_if(F.col("finished_at").isNull()).alias("n_unfinished"),
-        F.avg(seconds).alias("avg_seconds"),
-        F.max(seconds).alias("max_seconds"),
+        (F.avg(micros) / F.lit(1e6)).alias("avg_seconds"),
+        (F.max(micros) / F.lit(1e6)).alias("max_seconds"),
     )
 
 
@@ -207,3 +207,57 @@ def job_failure_streaks(runs: DataFrame, min_len: int = 3) -> DataFrame:
         F.col("_last.run_time").alias("last_run_time"),
         "n_failed",
     )
+
+
+# Reference SQL of the operations-log reports, over views named as the stored tables.
+BACKUP_HISTORY_SQL = """
+SELECT s.media_set_id, s.started_at, s.finished_at,
+       CASE WHEN s.type = 'D' THEN 'Full' WHEN s.type = 'I' THEN 'Differential' ELSE 'Other' END AS backup_type,
+       s.database_name, m.location, s.position, s.name AS backupset_name, s.description
+FROM backup_sets s JOIN backup_media m ON s.media_set_id = m.media_set_id
+WHERE s.database_name = 'listings_db'
+ORDER BY s.started_at DESC
+"""
+
+JOB_HISTORY_SQL = """
+SELECT j.name AS job_name, r.run_date, r.run_time,
+       CASE r.run_status WHEN 0 THEN 'Failed' WHEN 1 THEN 'Succeeded' WHEN 2 THEN 'Retry'
+            WHEN 3 THEN 'Canceled' WHEN 4 THEN 'In Progress' END AS job_status,
+       r.message
+FROM agent_jobs j JOIN job_runs r ON j.job_id = r.job_id
+WHERE j.name = 'Weekly Differential Backup'
+ORDER BY r.run_date DESC, r.run_time DESC
+"""
+
+EXPIRED_DIFFERENTIALS_SQL = """
+SELECT media_set_id, database_name, started_at, finished_at FROM backup_sets
+WHERE type = 'I' AND started_at < TIMESTAMP '2026-12-31 00:00:00' - INTERVAL 30 DAY
+"""
+
+BACKUP_DURATION_STATS_SQL = """
+SELECT database_name, type, count(*) AS n_sets, count(*) FILTER (WHERE finished_at IS NULL) AS n_unfinished,
+       avg(epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS avg_seconds,
+       max(epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS max_seconds
+FROM backup_sets GROUP BY database_name, type
+"""
+
+JOB_FAILURE_SUMMARY_SQL = """
+SELECT j.job_id, j.name AS job_name, CAST(r.run_date // 100 AS INTEGER) AS month, count(*) AS n_runs,
+       count(*) FILTER (WHERE r.run_status = 0) AS n_failed,
+       count(*) FILTER (WHERE r.run_status = 0) / count(*) AS failure_rate
+FROM agent_jobs j JOIN job_runs r ON j.job_id = r.job_id
+GROUP BY j.job_id, j.name, r.run_date // 100
+"""
+
+ORPHAN_REFERENCES_SQL = """
+SELECT 'job_runs.job_id' AS check_name, count(*) AS n_rows FROM job_runs r
+  WHERE NOT EXISTS (SELECT 1 FROM agent_jobs j WHERE j.job_id = r.job_id)
+UNION ALL SELECT 'permissions.grantee_id', count(*) FROM permissions p
+  WHERE NOT EXISTS (SELECT 1 FROM principals q WHERE q.principal_id = p.grantee_id)
+UNION ALL SELECT 'principals.role_ids', count(*) FROM (SELECT unnest(role_ids) AS id FROM principals) m
+  WHERE m.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM principals q WHERE q.principal_id = m.id)
+UNION ALL SELECT 'backup_sets.media', count(*) FROM backup_sets s
+  WHERE NOT EXISTS (SELECT 1 FROM backup_media m WHERE m.media_set_id = s.media_set_id)
+UNION ALL SELECT 'backup_media.media_set_id', count(*) FROM backup_media m
+  WHERE NOT EXISTS (SELECT 1 FROM backup_sets s WHERE s.media_set_id = m.media_set_id)
+"""

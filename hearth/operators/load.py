@@ -62,17 +62,40 @@ class ModelLoader:
         """Load ``parsed`` (with ``batch_id``) batch by batch in ascending order.
 
         ``batches`` defaults to every batch id present.  Committed batches
-        are skipped.
+        are skipped, so a later call with more batches loads only the new
+        ones.
         """
         self.create_tables()
         if batches is None:
-            batches = [r.batch_id for r in parsed.select("batch_id").distinct().orderBy("batch_id").collect()]
+            batches = [r.batch_id for r in parsed.select("batch_id").distinct().collect()]
         done = self.committed_batches()
-        for b in sorted(batches):
-            if b not in done:
-                self.load_batch(parsed, b)
+        pending = sorted(b for b in batches if b not in done)
+        if not pending:
+            return self.model()
+        staged = self.stage(parsed, pending)
+        for b in pending:
+            self.load_batch(staged, b)
         return self.model()
 
+    def stage(self, parsed: DataFrame, batches: list[int]) -> DataFrame:
+        """Write the parsed rows of ``batches`` once, partitioned by batch.
+
+        Each batch step then reads only its own partition instead of
+        rescanning and reparsing all of staging.  The write replaces exactly
+        the partitions of ``batches``, so staging again after a stop yields
+        the same rows and leaves committed batches alone.
+        """
+        cols = ["house_id", "seq", *PARSED_FIELDS[1:], "batch_id"]
+        (
+            parsed.filter(F.col("batch_id").isin(batches) & F.col("house_id").isNotNull())
+            .select(*cols)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.path("staged"))
+        )
+        return self.spark.read.schema(WINNERS_SCHEMA).parquet(self.path("staged"))
+
     def _winners_up_to(self, batch: int, inclusive: bool) -> DataFrame | None:
         if not path_exists(self.spark, self.path("winners")):
             return None

@@ -40,3 +40,13 @@ def test_later_batch_keeps_ids_and_prices(spark, odd_root):
         before = rows_of(early.table(name).toPandas())
         after = {r for r in rows_of(full.table(name).toPandas())}
         assert set(before) <= after, name
+
+
+def test_loading_more_batches_later_equals_loading_all(spark, odd_root):
+    parsed = parsed_listings(spark, odd_root, keep=("batch_id",)).cache()
+    loader = ModelLoader(spark, tempfile.mkdtemp(prefix="model-", dir="/tmp"))
+    loader.load(parsed.filter(F.col("batch_id") <= 2))
+    loaded = loader.load(parsed)
+    expected = model_tables(spark, parsed)
+    for name in ("states", "cities", "price_tiers", "properties", "property_details"):
+        _same(loaded.table(name), expected.table(name))

@@ -22,12 +22,16 @@ def address_entity_resolution(parsed: DataFrame, checkpoint: bool = True) -> Dat
     graph is reduced to its keys: each key starts with the smallest seq of
     its rows, and labels spread along the distinct (house id, address key)
     pairs until no label changes.  Rows, which may repeat one key millions
-    of times, are touched only at the start and the end; the iteration runs
-    on distinct pairs and per-key labels, checkpointed each round.
+    of times, are parsed once into three narrow columns and touched only at
+    the start and the end; the iteration runs on distinct pairs and per-key
+    labels, checkpointed each round.
     """
     rows = parsed.select("seq", "house_id", address_key().alias("akey")).filter(
         F.col("house_id").isNotNull() | F.col("akey").isNotNull()
     )
+    if checkpoint:
+        # Parse once: the seeds and the final labelling all read these three columns.
+        rows = rows.checkpoint()
     h_label = rows.filter(F.col("house_id").isNotNull()).groupBy("house_id").agg(F.min("seq").alias("lh"))
     a_label = rows.filter(F.col("akey").isNotNull()).groupBy("akey").agg(F.min("seq").alias("la"))
     edges = rows.filter(F.col("house_id").isNotNull() & F.col("akey").isNotNull()).select("house_id", "akey").distinct()

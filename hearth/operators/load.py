@@ -8,8 +8,9 @@ rerunning a batch, or resuming after a stop at any step, adds nothing.
 Each step reads back what the previous step wrote, never a lazy plan over a
 table it appends to afterwards.
 
-Work per batch is proportional to the batch plus the current winner per
-house; a hot house costs one row after the per-batch aggregation.
+Work per batch is proportional to the batch plus one scan of the winner
+log for the current seq per house; a hot house costs one row after the
+per-batch aggregation.
 """
 
 from __future__ import annotations
@@ -96,13 +97,12 @@ class ModelLoader:
         )
         return self.spark.read.schema(WINNERS_SCHEMA).parquet(self.path("staged"))
 
-    def _winners_up_to(self, batch: int, inclusive: bool) -> DataFrame | None:
+    def _current_seq(self, before: int) -> DataFrame | None:
+        """Per house, the seq of its winning row over the batches before ``before``."""
         if not path_exists(self.spark, self.path("winners")):
             return None
-        log = self.read("winners")
-        log = log.filter(F.col("batch_id") <= batch) if inclusive else log.filter(F.col("batch_id") < batch)
-        cols = ["house_id", "seq", *PARSED_FIELDS[1:]]
-        return earliest_per_key(log, ["house_id"], "seq", cols)
+        log = self.read("winners").filter(F.col("batch_id") < before)
+        return log.groupBy("house_id").agg(F.min("seq").alias("_cur"))
 
     def load_batch(self, parsed: DataFrame, batch: int) -> None:
         spark = self.spark
@@ -110,9 +110,8 @@ class ModelLoader:
         rows = parsed.filter((F.col("batch_id") == batch) & F.col("house_id").isNotNull()).select(*cols)
         candidates = earliest_per_key(rows, ["house_id"], "seq", cols)
 
-        prior = self._winners_up_to(batch, inclusive=False)
-        if prior is not None:
-            cur = prior.select("house_id", F.col("seq").alias("_cur"))
+        cur = self._current_seq(batch)
+        if cur is not None:
             candidates = candidates.join(cur, "house_id", "left").filter(
                 F.col("_cur").isNull() | (F.col("seq") < F.col("_cur"))
             ).drop("_cur")
@@ -182,15 +181,15 @@ class ModelLoader:
         self._append("properties", new_props)
 
         # Details: clean rows whose sqft equals the stored sqft, for ids without details.
-        clean_now = self._winners_up_to(batch, inclusive=True).filter(is_complete())
+        # Only a house whose winner changed in this batch can newly qualify: any
+        # other house has the same clean row and stored property as before.
         props = self.read("properties").select("house_id", F.col("sqft").alias("_stored_sqft"))
         known_details = self.read("property_details").select("house_id")
         new_details = (
-            clean_now.join(props, "house_id")
+            entered.join(props, "house_id")
             .filter(F.col("sqft").cast("double") == F.col("_stored_sqft"))
             .join(known_details, "house_id", "left_anti")
             .select("bedrooms", "bathrooms", "house_id")
-            .distinct()
         )
         self._append("property_details", new_details)
         self._append("commits", spark.createDataFrame([(batch,)], COMMITS_SCHEMA))

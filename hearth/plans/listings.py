@@ -16,6 +16,7 @@ from hearth.operators import clean as C
 from hearth.operators import reports as R
 from hearth.operators.load import ModelLoader
 from hearth.operators.model import assign_price_tier, constraint_violations, seed_price_tiers
+from hearth.operators.rows import first_rows
 from hearth.plans.common import loaded_model, parsed_listings, wide_view, write_table
 from hearth.session import new_location
 from hearth.sources.tables import read_table
@@ -227,5 +228,5 @@ def price_per_sqft_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 def first_detail_links(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Links of the ``n`` earliest staged rows, NULL links dropped after the cut."""
-    raw = read_table(spark, root, "raw_listings")
-    return raw.select("seq", "links").orderBy("seq").limit(n).filter(F.col("links").isNotNull())
+    raw = read_table(spark, root, "raw_listings").select("seq", "links")
+    return first_rows(raw, n, ["seq"], required=("links",))

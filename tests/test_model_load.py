@@ -50,3 +50,18 @@ def test_loading_more_batches_later_equals_loading_all(spark, odd_root):
     expected = model_tables(spark, parsed)
     for name in ("states", "cities", "price_tiers", "properties", "property_details"):
         _same(loaded.table(name), expected.table(name))
+
+
+def test_reports_see_appended_staging_rows(spark, odd_root):
+    from hearth.plans.common import wide_view
+    from hearth.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="staging-", dir="/tmp")
+    raw = read_table(spark, odd_root, "raw_listings")
+    raw.filter(F.col("batch_id") <= 2).write.parquet(f"{root}/raw_listings.parquet")
+    early = wide_view(spark, root).count()
+    raw.filter(F.col("batch_id") > 2).write.mode("append").parquet(f"{root}/raw_listings.parquet")
+    full = wide_view(spark, root)
+    want = model_tables(spark, parsed_listings(spark, odd_root, keep=("batch_id",))).wide
+    assert rows_of(full.toPandas()) == rows_of(want.select(*full.columns).toPandas())
+    assert full.count() >= early

@@ -73,7 +73,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     """``df`` repartitioned round-robin when its scan has fewer splits than the default parallelism."""
     cores = spark.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

@@ -53,6 +53,11 @@ class ModelLoader:
             if not path_exists(self.spark, self.path(name)):
                 self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
 
+    def seed_tiers(self) -> None:
+        """Insert the price bands, only while the tier table is empty."""
+        if self.read("price_tiers").limit(1).count() == 0:
+            self._append("price_tiers", self.spark.createDataFrame(PRICE_TIERS, TIERS_SCHEMA))
+
     def committed_batches(self) -> set[int]:
         return {r.batch_id for r in self.read("commits").distinct().collect()}
 
@@ -67,6 +72,7 @@ class ModelLoader:
         ones.
         """
         self.create_tables()
+        self.seed_tiers()
         if batches is None:
             batches = [r.batch_id for r in parsed.select("batch_id").distinct().collect()]
         done = self.committed_batches()
@@ -105,6 +111,7 @@ class ModelLoader:
         return log.groupBy("house_id").agg(F.min("seq").alias("_cur"))
 
     def load_batch(self, parsed: DataFrame, batch: int) -> None:
+        """Load one batch; the tables must exist with the bands seeded, as :meth:`load` leaves them."""
         spark = self.spark
         cols = ["house_id", "seq", *PARSED_FIELDS[1:]]
         rows = parsed.filter((F.col("batch_id") == batch) & F.col("house_id").isNotNull()).select(*cols)
@@ -137,7 +144,7 @@ class ModelLoader:
             .agg(F.min(F.rtrim("state")).alias("state"))
             .join(known_states, "state_key", "left_anti")
         )
-        self._append("states", _numbered(new_states, "state_id", ["state_key"], _max_id(states, "state_id")).select("state_id", "state"))
+        self._append("states", _numbered(new_states, "state_id", ["state_key"], states).select("state_id", "state"))
         states = self.read("states").select("state_id", key_text("state").alias("state_key"))
 
         # Cities: key is (city key, state id); new keys numbered after the maximum.
@@ -151,15 +158,12 @@ class ModelLoader:
         )
         self._append(
             "cities",
-            _numbered(new_cities, "city_id", ["city_key", "state_id"], _max_id(cities, "city_id")).select(
+            _numbered(new_cities, "city_id", ["city_key", "state_id"], cities).select(
                 "city_id", "city", "state_id"
             ),
         )
         cities = self.read("cities").select("city_id", key_text("city").alias("city_key"), "state_id")
 
-        # Price tiers: seeded once, only while the table is empty.
-        if self.read("price_tiers").limit(1).count() == 0:
-            self._append("price_tiers", spark.createDataFrame(PRICE_TIERS, TIERS_SCHEMA))
         tiers = self.read("price_tiers")
 
         # Properties: unseen house ids whose clean row is priced inside a band.
@@ -195,16 +199,19 @@ class ModelLoader:
         self._append("commits", spark.createDataFrame([(batch,)], COMMITS_SCHEMA))
 
 
-def _max_id(df: DataFrame, col: str) -> int:
-    """Largest id of a dimension table, 0 when it is empty (one scalar)."""
-    return df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0]
-
-
-def _numbered(df: DataFrame, id_col: str, order: list[str], start: int) -> DataFrame:
-    """Number the new keys of one batch after ``start`` in ``order``.
+def _numbered(df: DataFrame, id_col: str, order: list[str], existing: DataFrame) -> DataFrame:
+    """Number the new keys of one batch after the largest id of ``existing``, in ``order``.
 
     The numbering needs one global order, so it runs over the new keys of a
-    single batch only, which are few for a place dimension.
+    single batch only, which are few for a place dimension.  The current
+    largest id (0 for an empty table) joins as a one-row broadcast, inside
+    the same job as the append.
     """
+    start = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_start")).withColumn("_k", F.lit(1))
     w = Window.orderBy(*order)
-    return df.withColumn(id_col, (F.row_number().over(w) + F.lit(start)).cast("int"))
+    return (
+        df.withColumn("_k", F.lit(1))
+        .join(F.broadcast(start), "_k")
+        .withColumn(id_col, (F.row_number().over(w) + F.col("_start")).cast("int"))
+        .drop("_k", "_start")
+    )

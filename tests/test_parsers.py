@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.text import lenient_int, parse_address, parse_house_id, parse_price, parse_room_details
 
+# Made-up links and addresses for the test.
 LINKS = [
     ("https://h.example.com/homedetails/12-Oak/123456_zpid/", "123456"),
     ("https://h.example.com/a/1_zpid/b/2_zpid/", "1"),

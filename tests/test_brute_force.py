@@ -166,3 +166,22 @@ def test_expired_differentials_boundary(spark):
         read_table.__globals__["TABLE_SCHEMAS"]["backup_sets"],
     )
     assert [r.media_set_id for r in expired_differentials(sets, as_of, 30).collect()] == [1]
+
+
+def test_entity_resolution_long_chain_and_singletons(spark):
+    from hearth.operators.entity import address_entity_resolution
+
+    # Made-up rows for the test: house k shares an address with house k + 1,
+    # so 40 houses form one chain whose smallest seq sits at the far end.
+    rows = []
+    n = 40
+    for k in range(n):
+        rows.append((1000 - 2 * k, f"h{k}", f"{k} Elm St", "Springfield", "IL"))
+        rows.append((999 - 2 * k, f"h{k + 1}", f"{k} Elm St", "Springfield", "IL"))
+    rows += [(5000, None, " 1 Lone Rd ", "Nowhere", "ZZ"), (5001, "solo", None, None, None), (5002, None, "", "x", "y")]
+    parsed = spark.createDataFrame(rows, "seq bigint, house_id string, street string, city string, state string")
+    got = {r.seq: r.entity_id for r in address_entity_resolution(parsed).collect()}
+    chain_min = min(r[0] for r in rows[: 2 * n])
+    assert all(got[r[0]] == chain_min for r in rows[: 2 * n])
+    assert got[5000] == 5000 and got[5001] == 5001
+    assert 5002 not in got

@@ -29,7 +29,7 @@ def components(edges: DataFrame) -> DataFrame:
     reaches the driver.  Returns node, component; a node without a distinct
     neighbour is absent.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     seen = None
     while True:
         edges = stored(_star(_star(edges, small=False), small=True), "edges")

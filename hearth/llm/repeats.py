@@ -27,8 +27,8 @@ from hearth.llm.exchange import KeyFilter, bucket_bits, deal, filter_of, first_o
 from hearth.llm.words import Words, slices
 
 FILTER_BITS = 27
-BLOCKS_PER_BUCKET = 4
-SHARD_CHARACTERS = 1_000_000
+BLOCKS_PER_BUCKET = 2
+SHARD_CHARACTERS = 2_000_000
 _PLACE = np.uint64((1 << 28) - 1)
 
 

@@ -26,6 +26,7 @@ from hearth.llm.words import PUNCTUATION, Words, slices
 ITEMS_AT_ONCE = 5_000
 RANK = 64
 NEAREST = 0.5
+HELD = 0.4  # share of an item's own latent weight that a window must have in its direction
 COPIED, PARAPHRASED, ANSWERED = 0.75, 0.5, 0.8
 COMMON = 0.1  # terms in a larger share of documents don't help to find candidates
 STEPS = 4  # windows begin at every quarter of their length
@@ -126,73 +127,89 @@ def overlap(item: np.ndarray, passage: np.ndarray) -> float:
     return common_subsequence(item, passage) / len(item)
 
 
-def _search(docs: DataFrame, items: Items, id_field: StructField, rank: int) -> DataFrame:
-    spark = docs.sparkSession
-    frequency = _document_frequency(docs, items.vocabulary)
-    weight = np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 1e-3
+class Searcher(NamedTuple):
+    """What a task needs to look for the items: their latent vectors, and for each window length the items it suits."""
+
+    items: Items
+    telling: np.ndarray
+    space: np.ndarray
+    latent: np.ndarray
+    weight: np.ndarray
+    groups: list[tuple[int, np.ndarray, int]]
+
+
+def searcher(items: Items, frequency: np.ndarray, space: np.ndarray) -> Searcher:
+    """`frequency` is that of `_document_frequency`, `space` the weighted singular vectors of the terms."""
     telling = frequency[:-1] <= max(1, COMMON * frequency[-1])
-    space = (_latent_space(spark, items, weight, min(rank, len(weight))) * weight[:, None]).astype(np.float32)
-    latent = np.stack([space[t].sum(0) for t in items.terms])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+    latent = np.stack([space[t[telling[t]]].sum(0) for t in items.terms])
+    weight = np.maximum(np.linalg.norm(latent, axis=1), 1e-12)
+    latent /= weight[:, None]
     lengths = np.array([len(t) for t in items.terms])
     groups, size = [], SHORTEST
     while size < 2 * lengths.max(initial=0):
         if len(own := np.flatnonzero((lengths <= size) & ((lengths > size // 2) | (size == SHORTEST)) & (lengths > 0))):
             groups.append((size, own, max(1, int(PARAPHRASED / 2 * min(telling[items.terms[i]].sum() for i in own)))))
         size *= 2
-    sent = spark.sparkContext.broadcast((items, telling, space, latent, groups))
+    return Searcher(items, telling, space, latent, weight, groups)
+
+
+def leaks(words: Words, known: Searcher) -> list[tuple]:
+    """(text, item, share, answered, first word, last word) of every item found in every text."""
+    term = term_numbers(words, known.items.vocabulary)
+    at = np.flatnonzero((term >= 0) & known.telling[term])
+    if not len(at):
+        return []
+    text, vectors = words.text_of_word()[at], known.space[term[at]]
+    best: dict[tuple[int, int], tuple] = {}
+    for size, own, least in known.groups:
+        step = size // STEPS
+        cell = (at - words.first[text]) // step + (words.first[text] // step + 2 * STEPS * text)
+        begin = first_of_runs(cell)
+        sums, cells = np.add.reduceat(vectors, begin), cell[begin]
+        starts = np.unique(cells[:, None] + np.arange(1 - STEPS, 1))
+        lo, hi = np.searchsorted(cell, starts), np.searchsorted(cell, starts + STEPS)
+        starts, lo = starts[hi - lo >= least], lo[hi - lo >= least]
+        for some in range(0, len(lo), 8192):
+            first, start = lo[some : some + 8192], starts[some : some + 8192]
+            window = np.zeros((len(first), sums.shape[1]), np.float32)
+            for step_on in range(STEPS):
+                place = np.minimum(np.searchsorted(cells, start + step_on), len(cells) - 1)
+                there = cells[place] == start + step_on
+                window[there] += sums[place[there]]
+            length = np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-12)
+            near = window @ known.latent[own].T >= np.maximum(NEAREST * length, HELD * known.weight[own])
+            for w, i in zip(*np.nonzero(near)):
+                of, item = int(text[first[w]]), int(own[i])
+                if best.get((of, item), (0,))[0] == 1:
+                    continue
+                begin, end = words.first[of], words.first[of + 1]
+                a = max(int(at[first[w]]) - step, int(begin))
+                b = min(a + size + 3 * step, int(end))
+                share = overlap(known.items.terms[item], term[a:b])
+                if share >= PARAPHRASED and share > best.get((of, item), (0,))[0]:
+                    answer = known.items.answers[item]
+                    best[of, item] = share, float(np.isin(answer, term[a:b]).mean()), a - int(begin), b - int(begin)
+    return [(*key, *x) for key, x in sorted(best.items()) if x[0] >= COPIED or x[0] >= PARAPHRASED and x[1] >= ANSWERED]
+
+
+def _search(docs: DataFrame, items: Items, id_field: StructField, rank: int) -> DataFrame:
+    spark = docs.sparkSession
+    frequency = _document_frequency(docs, items.vocabulary)
+    weight = np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 1e-3
+    space = (_latent_space(spark, items, weight, min(rank, len(weight))) * weight[:, None]).astype(np.float32)
+    sent = spark.sparkContext.broadcast(searcher(items, frequency, space))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, telling, space, latent, groups = sent.value
         for batch in batches:
-            source, found = [], []
             for row, _, words in slices(batch, "text", True, PUNCTUATION):
-                term = term_numbers(words, items.vocabulary)
-                best: dict[tuple[int, int], tuple] = {}
-                known = np.flatnonzero((term >= 0) & telling[term])
-                if not len(known):
-                    continue
-                text = words.text_of_word()[known]
-                for size, own, least in groups:
-                    step = size // STEPS
-                    cell = (known - words.first[text]) // step + (words.first[text] // step + 2 * STEPS * text)
-                    at = first_of_runs(cell)
-                    place = cell[at]
-                    near = place[:, None] + np.arange(1 - STEPS, 1)
-                    starts = np.unique(near)
-                    sums, counts = np.add.reduceat(space[term[known]], at), np.diff(np.append(at, len(cell)))
-                    window, total = np.zeros((len(starts), space.shape[1]), np.float32), np.zeros(len(starts), np.int64)
-                    for k in range(STEPS):
-                        to = np.searchsorted(starts, near[:, k])
-                        window[to] += sums
-                        total[to] += counts
-                    keep = np.flatnonzero(total >= least)
-                    for begin in range(0, len(keep), 8192):
-                        part = keep[begin : begin + 8192]
-                        norm = np.maximum(np.linalg.norm(window[part], axis=1, keepdims=True), 1e-12)
-                        close = (window[part] / norm) @ latent[own].T >= NEAREST
-                        for w, i in zip(*np.nonzero(close)):
-                            first = np.searchsorted(cell, starts[part[w]])
-                            of = text[min(first, len(text) - 1)]
-                            lo = int(known[first]) - step
-                            lo, hi = max(lo, int(words.first[of])), min(lo + size + 3 * step, int(words.first[of + 1]))
-                            item = int(own[i])
-                            key = (int(of), item)
-                            if key in best and best[key][0] == 1:
-                                continue
-                            passage = term[lo:hi]
-                            share = overlap(items.terms[item], passage)
-                            if share > best.get(key, (0,))[0]:
-                                answer = items.answers[item]
-                                best[key] = share, float(np.isin(answer, passage).mean()) if len(answer) else 1.0, lo - int(words.first[of]), hi - int(words.first[of])
-                for (of, item), (share, answered, lo, hi) in sorted(best.items()):
-                    if share >= COPIED or share >= PARAPHRASED and answered >= ANSWERED:
-                        source.append(row + of)
-                        found.append((item, share, answered, lo, hi))
-            if found:
-                columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()))]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(source)), *columns], ["doc_id", "item", "share", "answered", "first_word", "last_word"])
+                if found := leaks(words, sent.value):
+                    text, *columns = zip(*found)
+                    kinds = pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(pa.array([row + t for t in text])), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                        ["doc_id", "item", "share", "answered", "first_word", "last_word"],
+                    )
 
     found = docs.mapInArrow(find, f"doc_id {id_type}, item long, share double, answered double, first_word long, last_word long")
     numbers = spark.createDataFrame(list(enumerate(items.ids)), StructType([StructField("item", LongType()), id_field]))

@@ -185,6 +185,8 @@ def key_text(c: Column | str) -> Column:
     return F.lower(F.rtrim(_col(c)))
 
 
-def ntz_micros(c: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp without time zone, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one timestamp without time zone to another, whatever the session's time zone."""
+    gap = _col(end) - _col(start)
+    seconds = F.date_part(F.lit("DAY"), gap) * 86400 + F.date_part(F.lit("HOUR"), gap) * 3600 + F.date_part(F.lit("MINUTE"), gap) * 60
+    return seconds.cast("bigint") * 1_000_000 + (F.date_part(F.lit("SECOND"), gap) * 1_000_000).cast("bigint")

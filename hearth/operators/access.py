@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.functions.text import ntz_micros
-from hearth.operators.ordered import day_bucket, previous_in_order, running_count_in_order
+from hearth.functions.text import micros_between
+from hearth.operators.ordered import hour_bucket, previous_in_order, running_count_in_order
 
 # Audited actions that read or change data, or run code.
 DATA_ACTIONS = ["SELECT", "INSERT", "UPDATE", "DELETE", "EXECUTE"]
@@ -54,22 +54,20 @@ def audit_sessions(log: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30))
     """Each principal's events split into sessions at inactivity gaps longer than ``gap``.
 
     Events are ordered by time, then id.  The previous event and the running
-    session number are computed per (principal, day) and carried across
-    days, so a principal producing most of the log is still spread over
+    session number are computed per (principal, hour) and carried across
+    hours, so a principal producing most of the log is still spread over
     many tasks.
     """
     ev = log.filter(F.col("principal").isNotNull()).select("principal", "event_id", "event_time")
     order = ["event_time", "event_id"]
-    with_prev = previous_in_order(ev, ["principal"], order, ["event_time"], day_bucket("event_time"))
+    with_prev = previous_in_order(ev, ["principal"], order, ["event_time"], hour_bucket("event_time"))
     gap_seconds = gap.total_seconds()
     starts = with_prev.withColumn(
         "_start",
         F.col("prev_event_time").isNull()
-        | (
-            (ntz_micros("event_time") - ntz_micros("prev_event_time")) > F.lit(int(gap_seconds * 1e6))
-        ),
+        | (micros_between("prev_event_time", "event_time") > F.lit(int(gap_seconds * 1e6))),
     )
-    numbered = running_count_in_order(starts, ["principal"], order, "_start", day_bucket("event_time"), "session_no")
+    numbered = running_count_in_order(starts, ["principal"], order, "_start", hour_bucket("event_time"), "session_no")
     return numbered.groupBy("principal", F.col("session_no").cast("int").alias("session_no")).agg(
         F.min("event_time").alias("started_at"),
         F.max("event_time").alias("ended_at"),

@@ -45,7 +45,7 @@ def price_changes(parsed: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
         F.col("price").alias("new_price"),
         F.when(
             F.col("prev_price") != 0,
-            F.lit(100.0) * (F.col("price") - F.col("prev_price")) / F.col("prev_price"),
+            F.lit(100.0) * (F.col("price").cast("double") - F.col("prev_price")) / F.col("prev_price"),
         ).alias("change_pct"),
     )
 
@@ -155,3 +155,38 @@ FROM l WHERE old_price IS NOT NULL AND price <> old_price
 
 # Reference SQL of the listing history queries.
 HISTORY_SQL = _history_sql()
+
+
+def listing_days_on_market(parsed: DataFrame, newest: DataFrame) -> DataFrame:
+    """Per house: first and last crawl, the days between them, and whether the newest batch still lists it.
+
+    ``newest`` has one row with the highest ``batch_id`` of all staging rows.
+    """
+    seen = parsed.filter(F.col("house_id").isNotNull()).groupBy("house_id").agg(
+        F.min("crawled_at").alias("first_seen_at"), F.max("crawled_at").alias("last_seen_at"), F.max("batch_id").alias("_batch")
+    )
+    days = F.datediff(F.to_date("last_seen_at"), F.to_date("first_seen_at"))
+    return seen.join(F.broadcast(newest.select(F.col("batch_id").alias("_newest")))).select(
+        "house_id", "first_seen_at", "last_seen_at", days.alias("days_on_market"), (F.col("_batch") == F.col("_newest")).alias("still_listed")
+    )
+
+
+def price_cut_summary(parsed: DataFrame, wide: DataFrame) -> DataFrame:
+    """Per state, city and month (yyyymm): loaded houses with a price, how many cut it, and the median cut in percent.
+
+    A house's price of a month is its last one there; it is compared with that of
+    the latest earlier month that has one.
+    """
+    month = F.year("crawled_at") * 100 + F.month("crawled_at")
+    monthly = parsed.filter("house_id is not null and price > 0").groupBy("house_id", month.alias("month")).agg(
+        F.max_by("price", F.struct("crawled_at", "seq")).cast("double").alias("price")
+    )
+    before = F.lag("price").over(Window.partitionBy("house_id").orderBy("month"))
+    cut = F.when(F.col("price") < F.col("_before"), 100 * (F.col("_before") - F.col("price")) / F.col("_before"))
+    rows = monthly.withColumn("_before", before).withColumn("_cut", cut).join(wide.select("house_id", "state", "city"), "house_id")
+    return rows.groupBy("state", "city", "month").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.count("_cut").alias("n_cuts"),
+        (F.count("_cut") / F.count(F.lit(1))).alias("cut_share"),
+        F.percentile("_cut", 0.5).alias("median_cut_pct"),
+    )

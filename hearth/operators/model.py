@@ -220,8 +220,6 @@ def wide_listings(model: Model) -> DataFrame:
     row per house and joins on ``house_id``.  A model computed by
     :func:`model_tables` carries the same view without the joins.
     """
-    if model.wide is not None:
-        return model.wide
     p = model.properties
     s = model.states.select("state_id", "state")
     c = model.cities.select("city_id", "city")

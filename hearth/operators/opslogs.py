@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.functions.text import ntz_micros
+from hearth.functions.text import micros_between
 
 
 def backup_history(sets: DataFrame, media: DataFrame, database: str = "listings_db") -> DataFrame:
@@ -60,7 +60,7 @@ def expired_differentials(
     sets: DataFrame, as_of: dt.datetime = dt.datetime(2026, 12, 31), days: int = 30
 ) -> DataFrame:
     """Differential sets started before ``as_of`` minus ``days``; nothing is deleted."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.make_interval(days=F.lit(days))
+    cutoff = F.lit(as_of.isoformat(" ")).cast("timestamp_ntz") - F.make_interval(days=F.lit(days))
     return sets.filter((F.col("type") == "I") & (F.col("started_at") < cutoff)).select(
         "media_set_id", "database_name", "started_at", "finished_at"
     )
@@ -117,7 +117,7 @@ def backup_chain_check(sets: DataFrame) -> DataFrame:
 
 def backup_duration_stats(sets: DataFrame) -> DataFrame:
     """Per database and type: sets, unfinished sets, mean and longest duration in seconds."""
-    micros = ntz_micros("finished_at") - ntz_micros("started_at")
+    micros = micros_between("started_at", "finished_at")
     return sets.groupBy("database_name", "type").agg(
         F.count(F.lit(1)).alias("n_sets"),
         F.count_if(F.col("finished_at").isNull()).alias("n_unfinished"),

@@ -74,3 +74,8 @@ def seq_bucket(col: str = "seq", width: int = 1 << 20) -> Column:
 def day_bucket(col: str) -> Column:
     """Bucket of a timestamp: its calendar day."""
     return F.to_date(F.col(col))
+
+
+def hour_bucket(col: str) -> Column:
+    """Bucket of a timestamp: its calendar hour, for keys that fill a large part of every day."""
+    return F.date_format(F.col(col), "yyyy-MM-dd HH")

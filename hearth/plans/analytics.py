@@ -16,7 +16,7 @@ from hearth.operators.entity import address_entity_resolution as resolve_entitie
 from hearth.operators.model import assign_price_tier, model_tables, seed_price_tiers
 from hearth.operators.snapshots import SnapshotStore
 from hearth.plans.common import loaded_model, parsed_listings, wide_view
-from hearth.session import new_location
+from hearth.session import new_location, shared_root
 from hearth.sources.tables import read_table
 
 
@@ -40,6 +40,17 @@ def stale_listings(spark: SparkSession, root: str, days: int = 60) -> DataFrame:
     return H.stale_listings(parsed_listings(spark, root, keep=("crawled_at",)), days)
 
 
+def listing_days_on_market(spark: SparkSession, root: str) -> DataFrame:
+    """Per house: days between its first and last crawl, and whether the newest batch still lists it."""
+    newest = read_table(spark, root, "raw_listings").agg(F.max("batch_id").alias("batch_id"))
+    return H.listing_days_on_market(parsed_listings(spark, root, keep=("batch_id", "crawled_at")), newest)
+
+
+def price_cut_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and month: the share of listings whose asking price dropped, and the median cut."""
+    return H.price_cut_summary(parsed_listings(spark, root, keep=("crawled_at",)), wide_view(spark, root))
+
+
 def property_price_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Versioned clean price per property across load batches."""
     return H.property_price_scd2(parsed_listings(spark, root, keep=("batch_id",)))
@@ -83,14 +94,14 @@ def snapshot_model(
     store: str | None = None,
 ) -> DataFrame:
     """Write a full copy of a model table and record it in the snapshot manifest."""
-    snapshots = SnapshotStore(spark, store or new_location(spark, "snapshots"))
+    snapshots = SnapshotStore(spark, store or f"{shared_root(spark)}/hearth/snapshots")
     return snapshots.full(loaded_model(spark, root).table(table), table, taken_at)
 
 
 def lower_median_batch(raw: DataFrame) -> int:
     """The lower median of the distinct batch ids (one scalar)."""
     ids = [r.batch_id for r in raw.select("batch_id").distinct().orderBy("batch_id").collect()]
-    return ids[(len(ids) - 1) // 2]
+    return ids[(len(ids) - 1) // 2] if ids else 0
 
 
 def snapshot_differential(

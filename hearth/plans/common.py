@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.operators.clean import parse_listing_fields
@@ -11,34 +9,14 @@ from hearth.operators.model import Model, model_tables, wide_listings
 from hearth.session import new_location
 from hearth.sources.tables import read_table
 
-# Models built in this application, by application id and staging version.
-_WRITTEN_MODELS: dict[str, Model] = {}
-
-
 def parsed_listings(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staging rows of ``root`` with the nine parsed fields."""
     return parse_listing_fields(read_table(spark, root, "raw_listings"), keep)
 
 
 def loaded_model(spark: SparkSession, root: str) -> Model:
-    """The model that loading every staging batch of ``root`` in order produces.
-
-    The model is built once per application and version of the staging
-    table: its winner changes are checkpointed and its wide view, which
-    most reports read, is written under the shared folder.  The version is
-    the staging table's file list: Spark names the files of every write
-    uniquely, so appended or rewritten staging data yields a new version
-    and a fresh build.
-    """
-    raw = read_table(spark, root, "raw_listings")
-    files = "\n".join(sorted(raw.inputFiles()))
-    version = hashlib.sha256(files.encode()).hexdigest()
-    key = f"{spark.sparkContext.applicationId}/{version}"
-    if key not in _WRITTEN_MODELS:
-        model = model_tables(spark, parse_listing_fields(raw, ("batch_id",)))
-        model.wide = write_table(spark, wide_listings(model), "model-wide")
-        _WRITTEN_MODELS[key] = model
-    return _WRITTEN_MODELS[key]
+    """The model that loading every staging batch of ``root`` in order produces, built from the rows stored now."""
+    return model_tables(spark, parse_listing_fields(read_table(spark, root, "raw_listings"), ("batch_id",)))
 
 
 def wide_view(spark: SparkSession, root: str) -> DataFrame:

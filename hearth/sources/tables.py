@@ -52,30 +52,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry enough text work (parsing, HTML) that a scan of
-# fewer splits than the cluster has cores is worth spreading out.
-TEXT_HEAVY = frozenset({"raw_listings", "page_fetches", "detail_pages"})
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema.
-
-    A text-heavy table stored in fewer splits than the default parallelism
-    (one small file, one row group) is spread round-robin so parsing uses
-    every core; a table of many files is read as it is.
-    """
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
-    if name in TEXT_HEAVY:
-        df = spread(spark, df)
-    return df
-
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` repartitioned round-robin when its scan has fewer splits than the default parallelism."""
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Read one stored table with its declared schema, in the splits it is stored in."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -31,6 +31,7 @@ _LOW = np.uint64((1 << HASH_BITS) - 1)
 BLOCK = 1024
 COLUMNS = 4096
 FILTER_BITS = 27
+HELD_KEYS = 1_000_000  # that a task gathers before it passes them on
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,9 +114,16 @@ def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges between classes that agree on a whole fragment."""
     bits, levels = bucket_bits(docs.sparkSession), Levels(percent)
 
+    def dealt(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        fragment, key = (np.concatenate([x[i] for x in found]) for i in (0, 1))
+        order = np.argsort(fragment)
+        fragment, key = fragment[order], key[order]
+        rows = [(b, packed(fragment[s]), packed(key[s])) for b, s in deal(fragment, bits)]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "fragments", "classes"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
-            found = []
             for row, stop, words in slices(batch, "text", lower=True):
                 text, shingle = shingle_sets(words, size)
                 sizes, keys = class_keys(text, shingle, stop - row)
@@ -123,12 +131,12 @@ def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 for at in (level, level - 1):
                     of, fragment = fragment_keys(text, shingle, sizes, at, levels)
                     found.append((fragment, keys[of]))
-            fragment, key = (np.concatenate([x[i] for x in found]) if found else np.empty(0, np.uint64) for i in (0, 1))
-            order = np.argsort(fragment)
-            fragment, key = fragment[order], key[order]
-            rows = [(b, packed(fragment[s]), packed(key[s])) for b, s in deal(fragment, bits)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "fragments", "classes"])
+                    held += len(of)
+                if held >= HELD_KEYS:
+                    yield dealt(found)
+                    found, held = [], 0
+        if held:
+            yield dealt(found)
 
     def meet(table: pa.Table) -> pa.Table:
         fragment, key = unpacked(table.column("fragments"), np.uint64), unpacked(table.column("classes"), np.int64)

@@ -9,13 +9,12 @@ hash, and that of any run of words, costs one subtraction.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = (1 << 19) - 1
 SLICE_ROWS = 1 << 13
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -29,17 +28,20 @@ _LOWER_CODES = _CODES.copy()
 _LOWER_CODES[65:91] = _CODES[97:123]
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first `size` powers of an odd base modulo 2^64, and their inverses."""
-    up, down = np.full(size, base, np.uint64), np.full(size, pow(base, -1, 2**64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def powers(base: np.uint64, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """`_powers` of at least `size` entries, sized in powers of two so that few tables are built."""
-    return _powers(int(base), 1 << max(16, int(size).bit_length()))
+    """At least `size` powers of an odd base modulo 2^64, and their inverses; one table per base is kept."""
+    key = int(base)
+    if key not in _POWERS or len(_POWERS[key][0]) < size:
+        size = 1 << max(16, (size - 1).bit_length())
+        tables = np.full(size, key, np.uint64), np.full(size, pow(key, -1, 2**64), np.uint64)
+        for table in tables:
+            table[0] = 1
+            np.multiply.accumulate(table, out=table)
+        _POWERS[key] = tables
+    return _POWERS[key]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

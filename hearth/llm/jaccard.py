@@ -7,8 +7,8 @@ that many unlike documents share rarely make a whole fragment equal.  Candidates
 are then compared fragment by fragment, and the partial overlaps summed per pair.
 
 Documents with equal sets are one class throughout.  Classes that are connected
-by candidates form a cluster; a cluster is cut into blocks, each pair of blocks
-is compared as matrices in one group, and only a spanning forest of the links
+by candidates form a cluster.  A cluster is cut by set size, since only sets of
+similar sizes can be linked, and then into blocks; each pair of blocks is compared as matrices in one group, and only a spanning forest of the links
 leaves the group, so that a large family of near copies never becomes a table of
 all its pairs.
 """
@@ -202,7 +202,11 @@ def _groups(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.
 
 
 def _links(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """A spanning forest of the true links inside every cluster."""
+    """A spanning forest of the true links inside every cluster (node, component, level of the set's size).
+
+    Linked sets lie in the same or in adjacent levels, so each set meets those of
+    its own level and of the next one on either side.
+    """
     wanted = docs.sparkSession.sparkContext.broadcast(key_filter(clusters, "node", FILTER_BITS))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +227,7 @@ def _links(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> Dat
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], ["node", "size", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["component", "low", "high"]):
+        for group in _groups(batches, ["component", "range", "low", "high"]):
             node, at = np.unique(group.column("node").to_numpy(), return_index=True)
             if len(node) < 2:
                 continue
@@ -233,13 +237,15 @@ def _links(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> Dat
             if len(other):
                 yield pa.RecordBatch.from_arrays([pa.array(node[other]), pa.array(node[label[other]])], ["a", "b"])
 
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = docs.select("text").mapInArrow(sets, "node long, size long, shingles binary").join(clusters.join(blocks, "component"), "node")
+    ranges = clusters.withColumn("range", F.explode(F.array("level", F.col("level") - 1))).drop("level")
+    blocks = ranges.groupBy("component", "range").agg(F.count("*").alias("n")).where("n > 1").select("component", "range", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    members = docs.select("text").mapInArrow(sets, "node long, size long, shingles binary").join(ranges.join(blocks, ["component", "range"]), "node")
     own = F.expr("pmod(xxhash64(node), blocks)")
     paired = members.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    keys = [F.col("component"), F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high")]
-    dealt = paired.select(*keys, "node", "size", "shingles").repartition("component", "low", "high")
-    return dealt.sortWithinPartitions("component", "low", "high").mapInArrow(compare, "a long, b long")
+    names = ["component", "range", "low", "high"]
+    keys = [F.col("component"), F.col("range"), F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high")]
+    dealt = paired.select(*keys, "node", "size", "shingles").repartition(*names)
+    return dealt.sortWithinPartitions(*names).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -252,6 +258,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     input are ignored.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    levels = Levels(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,11 +266,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
                 text, shingle = shingle_sets(words, size)
                 sizes, keys = class_keys(text, shingle, stop - row)
                 key = pa.array(keys.view(np.int64), mask=sizes == 0)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, stop - row), pa.array(sizes), key], ["doc_id", "n_shingles", "node"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, stop - row), pa.array(sizes), key, pa.array(levels.of(sizes))], ["doc_id", "n_shingles", "node", "level"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    described = stored(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, node long"), "classes")
-    clusters = components(_candidates(docs, size, percent))
+    described = stored(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, node long, level long"), "classes")
+    clusters = components(_candidates(docs, size, percent)).join(described.select("node", "level").distinct(), "node")
     linked = components(_links(docs, clusters, size, percent))
     labelled = described.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))

@@ -28,7 +28,6 @@ RANK = 64
 NEAREST = 0.5
 HELD = 0.4  # share of an item's own latent weight that a window must have in its direction
 COPIED, PARAPHRASED, ANSWERED = 0.75, 0.5, 0.8
-COMMON = 0.1  # terms in a larger share of documents don't help to find candidates
 STEPS = 4  # windows begin at every quarter of their length
 SHORTEST = 8
 
@@ -128,47 +127,62 @@ def overlap(item: np.ndarray, passage: np.ndarray) -> float:
 
 
 class Searcher(NamedTuple):
-    """What a task needs to look for the items: their latent vectors, and for each window length the items it suits."""
+    """What a task needs to look for the items: their latent vectors, and for each window length the items it suits.
+
+    With each length goes the most that a term can add to a window's share of any such item's weight.
+    """
 
     items: Items
-    telling: np.ndarray
     space: np.ndarray
     latent: np.ndarray
     weight: np.ndarray
-    groups: list[tuple[int, np.ndarray, int]]
+    groups: list[tuple[int, np.ndarray, np.ndarray]]
+
 
+def term_weights(frequency: np.ndarray) -> np.ndarray:
+    """The commoner a term, the less it weighs, but one that every document holds still counts: an item may have no others."""
+    return np.log1p((frequency[-1] + 1) / (frequency[:-1] + 1))
 
-def searcher(items: Items, frequency: np.ndarray, space: np.ndarray) -> Searcher:
-    """`frequency` is that of `_document_frequency`, `space` the weighted singular vectors of the terms."""
-    telling = frequency[:-1] <= max(1, COMMON * frequency[-1])
-    latent = np.stack([space[t[telling[t]]].sum(0) for t in items.terms])
+
+def searcher(items: Items, space: np.ndarray) -> Searcher:
+    """`space` holds the weighted singular vectors of the terms."""
+    latent = np.stack([space[t].sum(0) for t in items.terms])
     weight = np.maximum(np.linalg.norm(latent, axis=1), 1e-12)
     latent /= weight[:, None]
     lengths = np.array([len(t) for t in items.terms])
     groups, size = [], SHORTEST
     while size < 2 * lengths.max(initial=0):
         if len(own := np.flatnonzero((lengths <= size) & ((lengths > size // 2) | (size == SHORTEST)) & (lengths > 0))):
-            groups.append((size, own, max(1, int(PARAPHRASED / 2 * min(telling[items.terms[i]].sum() for i in own)))))
+            added = np.zeros(len(space), np.float32)
+            for some in range(0, len(own), 256):
+                part = own[some : some + 256]
+                np.maximum(added, (space @ (latent[part] / weight[part, None]).T).max(1), out=added)
+            groups.append((size, own, added))
         size *= 2
-    return Searcher(items, telling, space, latent, weight, groups)
+    return Searcher(items, space, latent, weight, groups)
 
 
 def leaks(words: Words, known: Searcher) -> list[tuple]:
     """(text, item, share, answered, first word, last word) of every item found in every text."""
     term = term_numbers(words, known.items.vocabulary)
-    at = np.flatnonzero((term >= 0) & known.telling[term])
+    at = np.flatnonzero(term >= 0)
     if not len(at):
         return []
-    text, vectors = words.text_of_word()[at], known.space[term[at]]
+    text, term_at = words.text_of_word()[at], term[at]
     best: dict[tuple[int, int], tuple] = {}
-    for size, own, least in known.groups:
+    for size, own, added in known.groups:
         step = size // STEPS
-        cell = (at - words.first[text]) // step + (words.first[text] // step + 2 * STEPS * text)
-        begin = first_of_runs(cell)
-        sums, cells = np.add.reduceat(vectors, begin), cell[begin]
-        starts = np.unique(cells[:, None] + np.arange(1 - STEPS, 1))
-        lo, hi = np.searchsorted(cell, starts), np.searchsorted(cell, starts + STEPS)
-        starts, lo = starts[hi - lo >= least], lo[hi - lo >= least]
+        cell = (at - words.first[text]) // step + (words.first[text] // step + 2 * STEPS * text + STEPS)
+        total = np.cumsum(np.bincount(cell, added[term_at], int(cell[-1]) + STEPS + 1))
+        starts = np.flatnonzero(total[STEPS:] - total[:-STEPS] >= HELD - 1e-4) + 1
+        if not len(starts):
+            continue
+        used = np.zeros(len(total) + STEPS, bool)
+        used[starts[:, None] + np.arange(STEPS)] = True
+        held = np.flatnonzero(used[cell])
+        begin = first_of_runs(cell[held])
+        sums, cells = np.add.reduceat(known.space[term_at[held]], begin), cell[held][begin]
+        lo = np.searchsorted(cell, starts)
         for some in range(0, len(lo), 8192):
             first, start = lo[some : some + 8192], starts[some : some + 8192]
             window = np.zeros((len(first), sums.shape[1]), np.float32)
@@ -185,7 +199,10 @@ def leaks(words: Words, known: Searcher) -> list[tuple]:
                 begin, end = words.first[of], words.first[of + 1]
                 a = max(int(at[first[w]]) - step, int(begin))
                 b = min(a + size + 3 * step, int(end))
-                share = overlap(known.items.terms[item], term[a:b])
+                wanted, present = known.items.terms[item], set(term[a:b].tolist())
+                if sum(map(present.__contains__, wanted.tolist())) < PARAPHRASED * len(wanted):
+                    continue
+                share = overlap(wanted, term[a:b])
                 if share >= PARAPHRASED and share > best.get((of, item), (0,))[0]:
                     answer = known.items.answers[item]
                     best[of, item] = share, float(np.isin(answer, term[a:b]).mean()), a - int(begin), b - int(begin)
@@ -195,9 +212,9 @@ def leaks(words: Words, known: Searcher) -> list[tuple]:
 def _search(docs: DataFrame, items: Items, id_field: StructField, rank: int) -> DataFrame:
     spark = docs.sparkSession
     frequency = _document_frequency(docs, items.vocabulary)
-    weight = np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 1e-3
+    weight = term_weights(frequency)
     space = (_latent_space(spark, items, weight, min(rank, len(weight))) * weight[:, None]).astype(np.float32)
-    sent = spark.sparkContext.broadcast(searcher(items, frequency, space))
+    sent = spark.sparkContext.broadcast(searcher(items, space))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

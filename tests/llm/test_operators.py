@@ -176,6 +176,16 @@ def test_benchmark_copies_and_paraphrases(spark):
     assert {(r.doc_id, r.item_id) for r in contamination.find_contamination(frame(spark, texts), benchmark).collect()} == {(0, "q1"), (1, "q1")}
 
 
+def test_benchmark_items_that_many_documents_hold(spark):
+    rng = random.Random(4)
+    often, always, other = (" ".join(rng.sample(WORDS[i : i + 100], 30)) for i in (0, 100, 200))
+    fill = lambda: " ".join(f"f{rng.randrange(900)}" for _ in range(80))
+    texts = [f"{fill()} {always} {fill()} {'' if i % 3 else often} {fill()}" for i in range(60)]
+    benchmark = spark.createDataFrame([("often", often), ("always", always), ("other", other)], "item_id string, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.find_contamination(frame(spark, texts), benchmark).collect()}
+    assert found == {(i, "always") for i in range(60)} | {(i, "often") for i in range(0, 60, 3)}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((3000, 16)) + 2 * rng.integers(0, 4, (3000, 1))

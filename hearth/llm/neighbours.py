@@ -2,8 +2,9 @@
 
 Vectors are posted to the lists of their nearest centroids; one that lies near a
 boundary is posted to several.  Centroids are searched through an in-memory
-neighbour graph, and a query reads the lists whose centroid is not much farther
-than its nearest.  Inner products become distances by one more coordinate that
+neighbour graph.  How many lists a query reads is settled for each table: some of
+its queries are compared with every vector, which tells how many lists hold the
+wanted share of the true neighbours.  Inner products become distances by one more coordinate that
 gives every vector the same length.
 
 Equal vectors are searched once: of each, the smallest ids are all that any
@@ -28,6 +29,7 @@ LINKS = 24
 COPIES = 4
 BOUNDARY = 1.1
 BLOCK = 8192
+TRIED = 256  # queries that are compared with every vector
 
 
 class Centroids:
@@ -55,8 +57,16 @@ class Centroids:
         return np.column_stack((x, np.sqrt(np.maximum(self.longest**2 - norm**2, 0)))).astype(np.float32)
 
     def search(self, x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `width` nearest centroids of each x and their distances, nearest first, by best-first steps through the graph."""
+        """The `width` nearest centroids of each x and their distances, nearest first.
+
+        A few are found by best-first steps through the graph; where those would see most centroids, all are compared.
+        """
         width, rows = min(width, len(self.points)), np.arange(len(x))
+        if width * LINKS >= len(self.points):
+            distance = self._distance(x, None)
+            found = np.argpartition(distance, width - 1, 1)[:, :width]
+            found = np.take_along_axis(found, np.lexsort((found, np.take_along_axis(distance, found, 1))), 1)
+            return found, np.sqrt(np.take_along_axis(distance, found, 1))
         entry = np.linspace(0, len(self.points) - 1, min(8, len(self.points))).astype(np.int64)
         seen = np.zeros((len(x), len(self.points)), bool)
         seen[:, entry] = True
@@ -105,7 +115,52 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.values if isinstance(column, pa.ListArray) else column.flatten(), np.float64)[column.offsets[0].as_py() : column.offsets[-1].as_py()].reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reach: float = 1.25, width: int = 64) -> DataFrame:
+def _best(score: np.ndarray, most: int) -> np.ndarray:
+    """Columns of the `most` highest scores of each row, highest first, ties to the earlier column."""
+    if score.shape[1] <= most:
+        return np.argsort(-score, axis=1, kind="stable")
+    best = np.sort(np.argpartition(-score, most - 1, axis=1)[:, :most], axis=1)
+    least = np.take_along_axis(score, best, 1).min(1, keepdims=True)
+    tied = np.flatnonzero((score >= least).sum(1) > most)
+    best = np.take_along_axis(best, np.argsort(-np.take_along_axis(score, best, 1), axis=1, kind="stable"), 1)
+    best[tied] = np.argsort(-score[tied], axis=1, kind="stable")[:, :most]
+    return best
+
+
+def lists_to_read(points: DataFrame, queries: DataFrame, posts: DataFrame, index: Centroids, k: int, recall: float) -> int:
+    """In how many of its nearest lists a query finds the share `recall` of its true neighbours.
+
+    Measured on up to `TRIED` of the queries, against all points.
+    """
+    some = queries.select("point").distinct().orderBy(F.xxhash64("point"), "point").limit(TRIED)
+    tried = points.join(F.broadcast(some), "point").select("point", "embedding").toArrow()
+    if not tried.num_rows:
+        return 1
+    ids, x = tried.column("point").to_numpy(), _matrix(tried.column("embedding").combine_chunks())
+    sent = points.sparkSession.sparkContext.broadcast((ids, x))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, x = sent.value
+        for batch in batches:
+            if batch.num_rows:
+                score = x @ _matrix(batch.column("embedding")).T
+                best = _best(score, k + 1)
+                columns = np.repeat(ids, best.shape[1]), batch.column("point").to_numpy()[best].ravel(), np.take_along_axis(score, best, 1).ravel()
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["asked", "point", "score"])
+
+    found = points.select("point", "embedding").mapInArrow(compare, "asked long, point long, score double").where("asked <> point")
+    order = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "point"))
+    true = found.withColumn("n", order).where(F.col("n") <= k).select("asked", "point")
+    held = posts.select("point", "list").join(F.broadcast(true), "point").groupBy("asked", "point").agg(F.collect_list("list").alias("lists")).toArrow()
+    if not held.num_rows:
+        return 1
+    place = np.argsort(index.search(index.lifted(x, query=True), len(index.points))[0], axis=1)
+    row = dict(zip(ids.tolist(), place))
+    needed = [row[asked][lists].min() for asked, lists in zip(held.column("asked").to_pylist(), held.column("lists").to_pylist())]
+    return int(np.quantile(needed, recall, method="inverted_cdf")) + 1
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95) -> DataFrame:
     """For each query row the `k` rows with the largest inner product among those found, itself excluded.
 
     `vectors` has vec_id and embedding; rows that hold nulls, non-finite numbers
@@ -113,8 +168,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reach: float = 1.
     rank from 1, vec_id and score (in double precision), ties to the smaller id.
 
     Centroids are fitted on about `SAMPLE` distinct vectors; every vector is
-    indexed.  A query reads, of the `width` nearest lists, those within `reach`
-    times the distance of the nearest.
+    indexed.  A query reads as many of its nearest lists as hold the share `recall`
+    of the true neighbours, by `lists_to_read`.
     """
     spark = vectors.sparkSession
     usable = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)")
@@ -150,11 +205,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reach: float = 1.
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for begin in range(0, whole.num_rows, 1024):
-                batch = whole.slice(begin, 1024)
-                found, distance = index.value.search(index.value.lifted(_matrix(batch.column("embedding")), query=True), width)
-                row, at = np.nonzero(distance <= reach * distance[:, :1])
-                yield _posted(batch, row, found[row, at])
+            rows = max(1, 65536 // width)
+            for begin in range(0, whole.num_rows, rows):
+                batch = whole.slice(begin, rows)
+                found, _ = index.value.search(index.value.lifted(_matrix(batch.column("embedding")), query=True), width)
+                yield _posted(batch, np.repeat(np.arange(len(found)), found.shape[1]), found.ravel())
 
     def compare(asked: pa.Table, posted: pa.Table) -> pa.Table:
         if not asked.num_rows or not posted.num_rows:
@@ -164,13 +219,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reach: float = 1.
         x, others, out = x[order], others[order], []
         for begin in range(0, len(ask), 256):
             score = ask[begin : begin + 256] @ x.T
-            best = np.argsort(-score, axis=1, kind="stable")[:, : k + 1]
+            best = _best(score, k + 1)
             out.append((np.repeat(ids[begin : begin + 256], best.shape[1]), others[best].ravel(), np.take_along_axis(score, best, 1).ravel()))
         return pa.table(dict(zip(("asked", "point", "score"), map(np.concatenate, zip(*out)))))
 
     kind = points.schema["embedding"].dataType.simpleString()
     shape = f"list long, point long, embedding {kind}"
     posts = stored(points.select("point", "embedding").mapInArrow(post, shape), "posts")
+    width = lists_to_read(points, queries, posts, index.value, k, recall)
     asked = points.join(queries.select("point").distinct(), "point").select("point", "embedding").mapInArrow(probe, shape)
     blocks = F.broadcast(posts.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
     left = asked.join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")

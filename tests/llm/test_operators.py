@@ -204,6 +204,17 @@ def test_nearest_vectors(spark):
     assert found[100] == sorted(found[100]) or q
 
 
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 8)
+    x = np.random.default_rng(6).standard_normal((4000, 48))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(vectors, vectors["vec_id"] % 40 == 0, 10).collect()}
+    score = x[::40] @ x.T
+    score[np.arange(100), np.arange(0, 4000, 40)] = -np.inf
+    assert len(found & {(40 * q, int(i)) for q, best in enumerate(np.argsort(-score, axis=1)[:, :10]) for i in best}) >= 0.9 * 1000
+
+
 def test_fixity_audit_finds_damage(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"u{i}", f"<p>{i}</p>" * 50 if i % 9 else None) for i in range(400)], "page_id bigint, url string, html string").repartition(2)
     original, replica = f"{tmp_path}/a", f"{tmp_path}/b"

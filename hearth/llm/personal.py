@@ -1,9 +1,9 @@
 """Find personal data, and the words around it that give a protected entity away.
 
 Addresses and numbers are found by form.  A word can reveal an entity as well:
-over all contexts of entities in the corpus, the pointwise mutual information of
-a word and an entity tells how much of the entity's information content the word
-discloses.  Words that disclose more than a threshold are generalised, or removed
+from how often it stands near the entity and in how many texts of the corpus at
+all, their pointwise mutual information tells how much of the entity's information
+content the word discloses.  Such a word is marked wherever it stands.  Words that disclose more than a threshold are generalised, or removed
 if they disclose everything.
 """
 
@@ -11,11 +11,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.exchange import stored
+from hearth.llm.exchange import KeyFilter, key_filter, stored
 from hearth.llm.spans import Span, digest, joined, map_texts, replaced
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -24,8 +29,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TERM = re.compile(r"[^\W\d_]{4,}")
+_TERM = re.compile(r"[^\W\d_]+")
 NEAR = 60  # characters on either side that are an entity's context
+FILTER_BITS = 24
+HELD_TERMS = 1_000_000
 
 
 def passes_luhn(digits: str) -> bool:
@@ -69,17 +76,45 @@ def _contexts(text: str, spans: list[Span]) -> list[dict]:
     found = []
     for kind, start, end in spans:
         begin, stop = max(0, start - NEAR), min(len(text), end + NEAR)
-        terms = [
-            {"term": m[0].lower(), "start": begin + m.start(), "end": begin + m.end()}
-            for m in _TERM.finditer(text[begin:stop])
-            if not any(begin + m.start() < e and s < begin + m.end() for _, s, e in spans)
-        ]
+        while begin < start and text[begin - 1 : begin].isalpha():
+            begin += 1
+        while stop > end and text[stop : stop + 1].isalpha():
+            stop -= 1
+        terms = [m[0].lower() for m in _TERM.finditer(text, begin, stop) if not any(m.start() < e and s < m.end() for _, s, e in spans)]
         value = text[start:end].lower() if kind == "email" else re.sub("[^0-9.]" if kind == "ip" else "[^0-9]", "", text[start:end])
-        print_ = int.from_bytes(hashlib.blake2b(" ".join(t["term"] for t in terms).encode(), digest_size=8).digest(), "little", signed=True)
-        found.append({"entity": f"{kind}:{value}", "context": print_, "terms": terms})
+        print_ = int.from_bytes(hashlib.blake2b(" ".join(terms).encode(), digest_size=8).digest(), "little", signed=True)
+        found.append({"entity": f"{kind}:{value}", "context": print_, "terms": sorted({*terms})})
     return found
 
 
+def _filter(terms: DataFrame) -> KeyFilter:
+    return key_filter(terms.select(F.shiftleft(F.crc32("term"), 32).alias("key")), "key", FILTER_BITS)
+
+
+def _passing(words: Iterable[str], known: KeyFilter) -> set[str]:
+    """Those of the words that a filter lets through."""
+    words = list({*words})
+    keys = np.fromiter((zlib.crc32(w.encode()) for w in words), np.uint64, len(words)) << np.uint64(32)
+    return {words[i] for i in np.flatnonzero(known(keys))}
+
+
+def _texts_with(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """In how many of the texts each of the terms stands; a few others may be among them."""
+    sent = texts.sparkSession.sparkContext.broadcast(_filter(terms))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                held.update(_passing(map(str.lower, _TERM.findall(text.as_py())), sent.value))
+                if len(held) > HELD_TERMS:
+                    yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["term", "n"])
+                    held = Counter()
+        yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["term", "n"])
+
+    return texts.mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("texts"))
+
+
 def scan_personal(docs: DataFrame, disclosed: float = 0.8, contexts: int = 3) -> DataFrame:
     """Spans of personal data in every text (null: empty): one row per input row, with its doc_id.
 
@@ -88,30 +123,44 @@ def scan_personal(docs: DataFrame, disclosed: float = 0.8, contexts: int = 3) ->
 
     A word reveals an entity if it discloses the share `disclosed` of the
     entity's information content and stands near it in `contexts` different
-    contexts or more; copies of one passage are one context.
+    contexts or more; copies of one passage are one context, and copies of one
+    text count once.  It is marked in every text, near the entity or not.
     """
+    span = "array<struct<start:long,end:long,kind:string>>"
+    near = map_texts(docs, lambda text: (_contexts(text, find_personal(text)),), "near array<struct<entity:string,context:long,terms:array<string>>>")
+    each = stored(near.where("size(near) > 0").select(F.explode("near").alias("n")).select("n.*"), "contexts")
+    distinct = each.groupBy("entity", "context").agg(F.first("terms").alias("terms"))
+    pairs = distinct.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both"))
+    of_term, of_entity = pairs.groupBy("term").agg(F.sum("both").alias("near_term")), distinct.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    likely = stored(pairs.where(F.col("both") >= contexts).join(of_term, "term").join(of_entity, "entity"), "likely")
+    texts = docs.select("text").where("text is not null").distinct()
+    number = docs.where("text is not null").select(F.xxhash64("text").alias("print")).distinct().count()
+    every = F.lit(float(max(number, distinct.count())))
+    with_term = F.greatest("near_term", F.coalesce("texts", F.lit(0)))
+    information = F.log(every) - F.log("with_entity")
+    revealing = stored(
+        likely.join(_texts_with(texts, likely), "term", "left")
+        .where((F.log(F.col("both") * every) - F.log(with_term * F.col("with_entity")) >= disclosed * information) & (information > 0))
+        .select("term").distinct(),
+        "revealing",
+    )
+    known = docs.sparkSession.sparkContext.broadcast(_filter(revealing))
 
     def scan(text: str) -> tuple:
         spans = find_personal(text)
-        return (*(sum(s[0] == k for s in spans) for k in KINDS[:4]), digest(joined(spans, KINDS)), [{"start": a, "end": b, "kind": k} for k, a, b in spans], _contexts(text, spans))
+        places = []
+        if passing := _passing(map(str.lower, _TERM.findall(text)), known.value):
+            words = [(m[0].lower(), *m.span()) for m in _TERM.finditer(text)]
+            inside = np.zeros(len(text) + 1, bool)
+            for _, start, end in spans:
+                inside[start:end] = True
+            places = [{"term": w, "start": a, "end": b} for w, a, b in words if w in passing and not inside[a:b].any()]
+        return (*(sum(s[0] == k for s in spans) for k in KINDS[:4]), digest(joined(spans, KINDS)), [{"start": a, "end": b, "kind": k} for k, a, b in spans], places)
 
-    span = "array<struct<start:long,end:long,kind:string>>"
-    near = "array<struct<entity:string,context:long,terms:array<struct<term:string,start:long,end:long>>>>"
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    found = stored(map_texts(numbered, scan, f"n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, found {span}, near {near}", ("row", "doc_id")), "personal")
-
-    each = found.where("size(near) > 0").select("row", F.explode("near").alias("n")).select("row", "n.*")
-    distinct = each.groupBy("entity", "context").agg(F.first("terms").alias("terms"))
-    pairs = distinct.select("entity", F.explode(F.array_distinct("terms.term")).alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both"))
-    of_term, of_entity = pairs.groupBy("term").agg(F.sum("both").alias("with_term")), distinct.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    every = F.broadcast(distinct.agg(F.count("*").alias("every")))
-    information = F.log("every") - F.log("with_entity")
-    revealing = (
-        pairs.where(F.col("both") >= contexts).join(of_term, "term").join(of_entity, "entity").join(every)
-        .where((F.log(F.col("both") * F.col("every")) - F.log(F.col("with_term") * F.col("with_entity")) >= disclosed * information) & (information > 0))
-        .select("entity", "term")
-    )
-    places = each.select("row", "entity", F.explode("terms").alias("t")).select("row", "entity", "t.*").join(revealing, ["entity", "term"])
+    schema = f"n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, found {span}, places array<struct<term:string,start:long,end:long>>"
+    found = stored(map_texts(numbered, scan, schema, ("row", "doc_id")), "personal")
+    places = found.select("row", F.explode("places").alias("t")).select("row", "t.*").join(revealing, "term")
     terms = places.groupBy("row").agg(F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"))).alias("terms"))
     order = F.array(*map(F.lit, KINDS))
     spans = F.concat("found", F.coalesce("terms", F.array().cast(span)))

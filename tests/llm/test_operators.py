@@ -156,6 +156,16 @@ def test_personal_data_and_revealing_words(spark):
     assert (rows[23].n_email, rows[23].n_ip, rows[23].n_card, rows[24].spans) == (2, 2, 1, "")
 
 
+def test_revealing_words_are_marked_in_every_text(spark):
+    near = [f"{a} Kim {b} kim7@b.example.com {'then ' * 30}" for a, b in (("onex", "twox"), ("four", "five"), ("seven", "eight"))]
+    far = [f"{near[0]} and Kim left", "nobody but KIM knows"]
+    common = [f"then plain{i} word" for i in range(200)]
+    rows = {r.doc_id: r.spans for r in personal.scan_personal(frame(spark, [*near, *far, *common])).collect()}
+    last = far[0].rindex("Kim")
+    assert f"term:{last}:{last + 3}" in rows[3] and rows[4] == "term:11:14"
+    assert not any(rows[i] for i in range(5, 205))
+
+
 def test_secrets(spark):
     key = "q9Zx7Lm2Vb5Kt8Rw3Yp6"
     texts = [f"see {key} and Password = 'abcdefgh'", "AKIA" + "Z9" * 8, "0123456789abcdef" * 2, "thisisonlyalongwordwithoutsecrets", None, "token: short"]

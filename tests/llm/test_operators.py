@@ -249,3 +249,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd_root):
         assert kept.columns == docs.columns
         assert 100 < kept.count() <= docs.count()
     assert corpus_pipeline.STAGES[-1][1](spark, docs, odd_root).select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_decides_by_row_where_ids_repeat_or_miss(spark, odd_root):
+    leak = spark.read.parquet(f"{odd_root}/benchmark.parquet").where("length(text) > 60").first().text
+    copy, other = " ".join(WORDS[:40]), " ".join(WORDS[100:140])
+    docs = spark.createDataFrame([(1, copy), (1, copy), (None, copy), (1, other), (1, leak), (None, leak)], "doc_id bigint, text string")
+    stages = dict(corpus_pipeline.STAGES)
+    kept = stages["near duplicates"](spark, docs, odd_root)
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, copy), (1, other), (1, leak)])
+    assert sorted(map(tuple, stages["benchmark leaks"](spark, docs, odd_root).where("text <> '%s'" % copy).collect())) == [(1, other)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import contamination, jaccard, language, neighbours, packing, personal, repeats, scoring, secrets
+from hearth.llm import contamination, jaccard, language, neighbours, packing, personal, repeats, scoring, search, secrets
 from hearth.sources.tables import table_path
 
 
@@ -60,3 +60,8 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest(spark.read.parquet(table_path(folder, "embeddings")), F.col("vec_id") % 20 == 0)
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that rank highest for every benchmark item."""
+    return search.search(search.build_index(documents(spark, folder)), spark.read.parquet(table_path(folder, "benchmark")), k=10)

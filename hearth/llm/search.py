@@ -28,11 +28,11 @@ from hearth.llm.exchange import first_of_runs, stored
 from hearth.llm.words import PUNCTUATION, slices
 
 BLOCK = 128  # postings
-SHARD = 1 << 19  # postings that close a shard; one document is never cut
+SHARD = 1 << 20  # postings that close a shard; one document is never cut
 QUERIES = 4096  # that are searched in one pass over the index
-#: Arrays of a shard.  Per document: length; per term: hash and number of blocks; per block: postings, competitive
-#: postings, bytes of a number, first document; then the competitive postings and the compressed ones.
-_ARRAYS = {"lengths": "<u4", "terms": "<u8", "blocks": "<u4", "sizes": "u1", "peaks": "u1", "widths": "u1", "starts": "<u4", "tops": "<u4", "data": "u1"}
+#: Arrays of a shard.  Per document: length; per term: hash, number of blocks, bytes of a number; per block: postings,
+#: competitive postings, first document; then the competitive postings and the compressed ones.
+_ARRAYS = {"lengths": "<u4", "terms": "<u8", "blocks": "<u4", "widths": "u1", "sizes": "u1", "peaks": "u1", "starts": "<u4", "tops": "<u4", "data": "u1"}
 
 
 def _runs(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -66,12 +66,12 @@ def _shard(ids: pa.Array, length: np.ndarray, term: np.ndarray, doc: np.ndarray,
     peak = best[competes]
 
     pair = np.stack((doc - doc[begin][block], count), 1)
-    width = np.array([1, 2, 4])[np.searchsorted([1 << 8, 1 << 16], np.maximum.reduceat(pair.max(1), begin), "right")] if len(begin) else size
-    data = np.empty(int((2 * width * size).sum()), np.uint8)
+    width = np.array([1, 2, 4])[np.searchsorted([1 << 8, 1 << 16], np.maximum.reduceat(pair.max(1), lists), "right")]
+    data = np.empty(int((2 * width * sizes).sum()), np.uint8)
     for w in (1, 2, 4):
-        data[np.repeat(width == w, 2 * width * size)] = pair[np.repeat(width == w, size)].astype(f"<u{w}").ravel().view(np.uint8)
+        data[np.repeat(width == w, 2 * width * sizes)] = pair[np.repeat(width == w, sizes)].astype(f"<u{w}").ravel().view(np.uint8)
     peaks, tops = np.bincount(block[peak], minlength=len(begin)), np.stack((count[peak], words[peak]), 1).ravel()
-    return dict(zip(_ARRAYS, (length[order], term[lists], blocks, size, peaks, width, doc[begin], tops, data)))
+    return dict(zip(_ARRAYS, (length[order], term[lists], blocks, width, size, peaks, doc[begin], tops, data)))
 
 
 def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shard: int = SHARD, block: int = BLOCK) -> DataFrame:
@@ -121,31 +121,32 @@ class Shard:
 
     def __init__(self, row: dict, wanted: np.ndarray, docs: int, words: int):
         a = {name: np.frombuffer(row[name], code) for name, code in _ARRAYS.items() if name in row}
-        self.data, self.width, self.start, self.size = a["data"], a["widths"].astype(np.int64), a["starts"].astype(np.int64), a["sizes"].astype(np.int64)
+        self.data, self.width, self.start, self.size = a["data"], a["widths"], a["starts"].astype(np.int64), a["sizes"].astype(np.int64)
         kind, back = np.unique(a["lengths"], return_inverse=True)
         norms = np.array([10 + 90 * int(n) * docs // words for n in kind], np.int64)
         self.norm = norms[back]
         at = np.minimum(np.searchsorted(a["terms"], wanted), len(a["terms"]) - 1)
         self.held = a["terms"][at] == wanted
         self.first, self.count = _begins(a["blocks"])[at], a["blocks"][at].astype(np.int64)
-        self.begin = _begins(2 * self.width * self.size)
+        self.begin = _begins(2 * np.repeat(self.width, a["blocks"]) * self.size)
+        self.width = self.width[at]
         peaks, top = _begins(a["peaks"]), a["tops"].astype(np.int64).reshape(-1, 2)
         self.most = np.maximum.reduceat(impact(top[:, 0], norms[np.searchsorted(kind, top[:, 1])]), peaks[:-1])
         self.bound = np.zeros(len(wanted), np.int64)
         for i in np.flatnonzero(self.held):
             self.bound[i] = self.most[self.first[i] : self.first[i] + self.count[i]].max()
 
-    def postings(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Decompress blocks: documents and what the term adds to each, before its weight."""
-        docs, counts = [], []
-        for w in (1, 2, 4):
-            of = blocks[self.width[blocks] == w]
-            if len(of):
-                pair = self.data[_runs(self.begin[of], 2 * w * self.size[of])].view(f"<u{w}").astype(np.int64).reshape(-1, 2)
-                docs.append(pair[:, 0] + np.repeat(self.start[of], self.size[of]))
-                counts.append(pair[:, 1])
-        doc = np.concatenate(docs)
-        return doc, impact(np.concatenate(counts), self.norm[doc])
+    def postings(self, term: int, blocks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Decompress a term's list, or some blocks of it: documents, and what the term adds to each before its weight."""
+        width = int(self.width[term])
+        if blocks is None:
+            blocks = slice(self.first[term], self.first[term] + self.count[term])
+            data = self.data[self.begin[blocks.start] : self.begin[blocks.stop]]
+        else:
+            data = self.data[_runs(self.begin[blocks], 2 * width * self.size[blocks])]
+        pair = data.view(f"<u{width}").reshape(-1, 2).astype(np.int64)
+        doc = pair[:, 0] + np.repeat(self.start[blocks], self.size[blocks])
+        return doc, impact(pair[:, 1], self.norm[doc])
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best documents that score `floor` or more, and their scores; ties go to the earlier document."""
@@ -161,7 +162,7 @@ class Shard:
 
         while left and reach[left] >= floor:
             left -= 1
-            doc, value = self.postings(np.arange(self.first[terms[left]], self.first[terms[left]] + self.count[terms[left]]))
+            doc, value = self.postings(terms[left])
             score[doc] += weights[left] * value
             floor = max(floor, kth(score[doc]))
         found = np.flatnonzero(score)
@@ -173,7 +174,7 @@ class Shard:
             keep = score[found] + weights[left] * self.most[block] + reach[left] >= floor
             found, block = found[keep], block[keep]
             if len(found):
-                doc, value = self.postings(np.unique(block))
+                doc, value = self.postings(terms[left], np.unique(block))
                 score[doc] += weights[left] * value
                 floor = max(floor, kth(score[found]))
         found = found[score[found] >= floor]

@@ -69,7 +69,7 @@ def test_blocks_are_rejected_unread(spark, docs, monkeypatch):
     shard = search.Shard(row, wanted, row["docs"], row["words"])
     read = []
     plain = shard.postings
-    monkeypatch.setattr(shard, "postings", lambda blocks: read.append(len(blocks)) or plain(blocks))
+    monkeypatch.setattr(shard, "postings", lambda term, blocks=None: read.append(shard.count[term] if blocks is None else len(blocks)) or plain(term, blocks))
     common = int(shard.count.argmax())
     shard.best(np.array([0, 1]), np.where(np.arange(2) == common, 100, 5000), 1, 1)
     assert sum(read) < shard.count.sum() / 4

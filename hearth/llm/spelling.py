@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hearth.llm.exchange import stored
 
 LETTERS = "A-Za-zÀ-ÿ"
-BLOCK = 50_000  # words in one index
+BLOCK = 20_000  # words in one index
 QUERIES = 8192  # words that are searched at once
 HELD_WORDS = 200_000  # distinct words that a task counts before it passes them on
 
@@ -203,7 +203,8 @@ def near_words(words: DataFrame, shortest: int = 6, block: int = BLOCK) -> DataF
     blocks = dealt.groupBy("second", "bucket").agg(F.ceil(F.count("*") / block).alias("blocks"))
     dealt = dealt.join(blocks, ["second", "bucket"]).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     dealt = dealt.withColumn("held", F.pmod(F.xxhash64("word"), "blocks") == F.col("block")).drop("blocks")
-    return dealt.groupBy("second", "bucket", "block").applyInArrow(compare, "word string, n long, near string, near_n long")
+    names = ["second", "bucket", "block"]
+    return dealt.repartition(2 * buckets, *names).groupBy(*names).applyInArrow(compare, "word string, n long, near string, near_n long")
 
 
 def group_variants(words: DataFrame, ratio: int = 5, shortest: int = 6) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import contamination, jaccard, language, neighbours, packing, personal, repeats, scoring, search, secrets
+from hearth.llm import contamination, jaccard, language, neighbours, packing, personal, repeats, scoring, search, secrets, similar
 from hearth.sources.tables import table_path
 
 
@@ -65,3 +65,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 documents that rank highest for every benchmark item."""
     return search.search(search.build_index(documents(spark, folder)), spark.read.parquet(table_path(folder, "benchmark")), k=10)
+
+
+def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings of the same label are near duplicates, and how many each one has."""
+    return similar.link_similar(spark.read.parquet(table_path(folder, "embeddings")), cosine=0.93)

@@ -75,13 +75,12 @@ def audit_sessions(log: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30))
     )
 
 
-def effective_permissions(principals: DataFrame, permissions: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Every permission a user or group holds directly or through nested roles.
+def reached_principals(principals: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Which principals each one reaches, itself included, through nested role memberships: who, via.
 
-    Reachability over role memberships is computed by iterated joins until
-    no new (principal, reached) pair appears; cycles terminate because only
-    new pairs continue.  Each round's frontier is checkpointed so the plan
-    does not grow with the depth of nesting.
+    Reachability is computed by iterated joins until no new pair appears;
+    cycles terminate because only new pairs continue.  Each round's frontier
+    is checkpointed so the plan does not grow with the depth of nesting.
     """
     ids = principals.select("principal_id").distinct()
     edges = (
@@ -101,11 +100,16 @@ def effective_permissions(principals: DataFrame, permissions: DataFrame, checkpo
         if checkpoint:
             step = step.checkpoint()
         if step.isEmpty():
-            break
+            return reach
         reach = reach.unionByName(step)
         if checkpoint:
             reach = reach.checkpoint()
         frontier = step
+
+
+def effective_permissions(principals: DataFrame, permissions: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Every permission a user or group holds directly or through nested roles."""
+    reach = reached_principals(principals, checkpoint)
     names = principals.select("principal_id", "name", "type")
     users = names.filter(F.col("type") != "DATABASE_ROLE").select(
         F.col("principal_id").alias("who"), F.col("name").alias("user_name")
@@ -127,6 +131,27 @@ def effective_permissions(principals: DataFrame, permissions: DataFrame, checkpo
     )
 
 
+def grant_usage(permissions: DataFrame, principals: DataFrame, log: DataFrame, database: str = "listings_db") -> DataFrame:
+    """How often each data permission granted was used in ``database``, and when last; unused grants stay, with 0.
+
+    An event uses a grant when it succeeded, its action is the permission, its
+    principal's name reaches the grantee, and the object is the granted one, or
+    either names none, or the grant is not about one object.  Events are summed up
+    per principal, action and object before they meet the grants, so that a busy
+    account adds a few rows.
+    """
+    used = audit_events(log, database).filter("succeeded").groupBy("principal", normalised_action().alias("action"), F.col("object_name").alias("used_object"))
+    used = used.agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("last"))
+    grants = permissions.filter(F.col("state").isin("GRANT", "GRANT_WITH_GRANT_OPTION") & F.col("permission").isin(DATA_ACTIONS))
+    grants = grants.join(principals.select(F.col("principal_id").alias("grantee_id")).distinct(), "grantee_id")
+    grants = grants.select("grantee_id", "permission", "state", "class_desc", "object_name").distinct()
+    names = reached_principals(principals).join(principals.select(F.col("principal_id").alias("who"), F.col("name").alias("principal")), "who")
+    holders = grants.join(names.select(F.col("via").alias("grantee_id"), "principal").distinct(), "grantee_id")
+    any_object = (F.col("class_desc") != "OBJECT_OR_COLUMN") | F.col("object_name").isNull() | F.col("used_object").isNull()
+    same = (holders["principal"] == used["principal"]) & (F.col("permission") == F.col("action")) & (any_object | (F.col("object_name") == F.col("used_object")))
+    return holders.join(used, same, "left").groupBy(*grants.columns).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_uses"), F.max("last").alias("last_used_at"))
+
+
 def write_bursts(events: DataFrame, threshold: int = 50, window: str = "10 minutes") -> DataFrame:
     """Principals with at least ``threshold`` data-changing events in a tumbling window."""
     writes = events.filter(F.col("principal").isNotNull() & normalised_action().isin(WRITE_ACTIONS))

@@ -7,11 +7,15 @@ never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.operators.clean import PARSED_FIELDS, earliest_per_key, is_complete
 from hearth.operators.ordered import previous_in_order, seq_bucket
+from hearth.operators.trends import monthly_prices
+from hearth.session import path_exists
 
 
 def listing_price_history(parsed: DataFrame) -> DataFrame:
@@ -97,24 +101,54 @@ def batch_clean_rows(parsed: DataFrame) -> DataFrame:
     return first.filter(is_complete())
 
 
-def property_price_scd2(parsed: DataFrame) -> DataFrame:
-    """Versioned clean price per house: a version closes at the batch whose clean price differs.
+class PriceHistory:
+    """A stored, versioned history of clean prices, merged batch by batch.
 
-    Equal to merging every batch in ascending order; one row per house and
-    batch reaches the window, so its partitions are bounded by the number
-    of batches.
+    Only changes are stored: a batch adds the houses whose price differs from
+    their current one.  A batch counts once its entry in the list of merged
+    batches is written; what a stopped merge left behind is never read.
     """
-    per_batch = batch_clean_rows(parsed).select("house_id", "batch_id", "price")
-    w = Window.partitionBy("house_id").orderBy("batch_id")
-    marked = per_batch.withColumn("_prev", F.lag("price").over(w)).filter(
-        F.col("_prev").isNull() | (F.col("price") != F.col("_prev"))
-    )
-    return marked.select(
-        "house_id",
-        "price",
-        F.col("batch_id").alias("valid_from_batch"),
-        F.lead("batch_id").over(w).alias("valid_to_batch"),
-    ).withColumn("is_current", F.col("valid_to_batch").isNull())
+
+    CHANGES = "house_id string, price int, batch_id bigint"
+    MERGED = "batch_id bigint, location string"
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location.rstrip("/")
+
+    def merged(self) -> dict[int, str]:
+        """Where the changes of each merged batch lie."""
+        path = f"{self.location}/merged"
+        return dict(map(tuple, self.spark.read.schema(self.MERGED).parquet(path).collect())) if path_exists(self.spark, path) else {}
+
+    def changes(self) -> DataFrame:
+        places = list(self.merged().values())
+        return self.spark.read.schema(self.CHANGES).parquet(*places) if places else self.spark.createDataFrame([], self.CHANGES)
+
+    def merge(self, parsed: DataFrame) -> None:
+        """Merge every batch of ``parsed`` that is not yet merged, in ascending order."""
+        done = self.merged()
+        batches = sorted(r.batch_id for r in parsed.select("batch_id").distinct().collect() if r.batch_id not in done)
+        if batches and done and batches[0] < max(done):
+            raise ValueError(f"batch {batches[0]} is older than merged batch {max(done)}")
+        if not batches:
+            return
+        staged = f"{self.location}/staged/{uuid.uuid4().hex}"
+        clean = batch_clean_rows(parsed.filter(F.col("batch_id").isin(batches))).select("house_id", "price", "batch_id")
+        clean.write.partitionBy("batch_id").parquet(staged)
+        for batch in batches:
+            rows = self.spark.read.schema(self.CHANGES).parquet(staged).filter(F.col("batch_id") == batch)
+            current = self.changes().groupBy("house_id").agg(F.max_by("price", "batch_id").alias("_current"))
+            place = f"{self.location}/changes/{batch}-{uuid.uuid4().hex}"
+            changed = rows.join(current, "house_id", "left").filter(F.col("_current").isNull() | (F.col("price") != F.col("_current")))
+            changed.select("house_id", "price", "batch_id").write.parquet(place)
+            self.spark.createDataFrame([(batch, place)], self.MERGED).write.mode("append").parquet(f"{self.location}/merged")
+
+    def versions(self) -> DataFrame:
+        """One row per version: house_id, price, the batches it is valid from and to (NULL while current), is_current."""
+        closed = F.lead("batch_id").over(Window.partitionBy("house_id").orderBy("batch_id"))
+        return self.changes().select(
+            "house_id", "price", F.col("batch_id").alias("valid_from_batch"), closed.alias("valid_to_batch"), closed.isNull().alias("is_current")
+        )
 
 
 def _history_sql() -> dict[str, str]:
@@ -177,10 +211,7 @@ def price_cut_summary(parsed: DataFrame, wide: DataFrame) -> DataFrame:
     A house's price of a month is its last one there; it is compared with that of
     the latest earlier month that has one.
     """
-    month = F.year("crawled_at") * 100 + F.month("crawled_at")
-    monthly = parsed.filter("house_id is not null and price > 0").groupBy("house_id", month.alias("month")).agg(
-        F.max_by("price", F.struct("crawled_at", "seq")).cast("double").alias("price")
-    )
+    monthly = monthly_prices(parsed)
     before = F.lag("price").over(Window.partitionBy("house_id").orderBy("month"))
     cut = F.when(F.col("price") < F.col("_before"), 100 * (F.col("_before") - F.col("price")) / F.col("_before"))
     rows = monthly.withColumn("_before", before).withColumn("_cut", cut).join(wide.select("house_id", "state", "city"), "house_id")

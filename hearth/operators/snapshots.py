@@ -77,6 +77,30 @@ class SnapshotStore:
         self._record(table_name, taken_at, "I", location, written.count())
         return written
 
+    def restore(self, table_name: str, snapshot_id: int) -> DataFrame:
+        """The table as it stood at a snapshot, from the stored copies alone, written to a new location.
+
+        A full copy restores itself; a differential is applied to the last full
+        copy before it.
+        """
+        rows = self.manifest().filter((F.col("table_name") == table_name) & (F.col("snapshot_id") <= snapshot_id))
+        wanted = rows.filter(F.col("snapshot_id") == snapshot_id).first()
+        full = rows.filter(F.col("type") == "D").orderBy(F.desc("snapshot_id")).first()
+        if wanted is None or full is None:
+            raise ValueError(f"snapshot {snapshot_id} of {table_name} cannot be restored")
+        table = self.spark.read.parquet(full.location)
+        if wanted.type == "I":
+            changes = self.spark.read.parquet(wanted.location)
+            added, removed = (changes.filter(F.col("change") == kind).select(*table.columns) for kind in ("added", "removed"))
+            table = table.exceptAll(removed).unionByName(added)
+        location = self._fresh(table_name, "restored")
+        table.write.mode("errorifexists").parquet(location)
+        return self.spark.read.schema(table.schema).parquet(location)
+
+    def last_id(self, table_name: str) -> int:
+        """The id of the latest snapshot of a table."""
+        return self.manifest().filter(F.col("table_name") == table_name).agg(F.max("snapshot_id")).first()[0]
+
 
 def snapshot_diff(base: DataFrame, current: DataFrame) -> DataFrame:
     """Rows of ``current`` beyond their count in ``base`` ('added') and the reverse ('removed')."""

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import approx as X
+from hearth.operators import comparables as C
 from hearth.operators import geo as G
 from hearth.operators import history as H
 from hearth.operators import pricing as P
+from hearth.operators import trends as T
 from hearth.operators.clean import clean_staging
 from hearth.operators.entity import address_entity_resolution as resolve_entities
+from hearth.operators.load import ModelLoader
 from hearth.operators.model import assign_price_tier, model_tables, seed_price_tiers
 from hearth.operators.snapshots import SnapshotStore
 from hearth.plans.common import loaded_model, parsed_listings, wide_view
@@ -51,9 +54,32 @@ def price_cut_summary(spark: SparkSession, root: str) -> DataFrame:
     return H.price_cut_summary(parsed_listings(spark, root, keep=("crawled_at",)), wide_view(spark, root))
 
 
-def property_price_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned clean price per property across load batches."""
-    return H.property_price_scd2(parsed_listings(spark, root, keep=("batch_id",)))
+def property_price_scd2(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Merge the load batches not yet merged into a stored price history; returns its versions.
+
+    ``location`` holds the history; by default a new one is started.
+    """
+    history = H.PriceHistory(spark, location or new_location(spark, "price-history"))
+    history.merge(parsed_listings(spark, root, keep=("batch_id",)))
+    return history.versions()
+
+
+def price_trend_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly median asking price per state, with an index that compares only the same houses."""
+    return T.price_trend_by_state(parsed_listings(spark, root, keep=("crawled_at",)), wide_view(spark, root))
+
+
+def price_factors(spark: SparkSession, root: str) -> DataFrame:
+    """How area, bedrooms and bathrooms each move the asking price within a state."""
+    return T.price_factors(wide_view(spark, root))
+
+
+def nearest_comparables(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Every mapped house beside the nearest houses with as many bedrooms, and the price that they suggest."""
+    wide = wide_view(spark, root).checkpoint()
+    points = G.map_points(G.geocode_listings(G.wide_addresses(wide), read_table(spark, root, "geocode_cache")))
+    rooms = wide.filter("bedrooms is not null and price > 0 and sqft > 0").select("house_id", "bedrooms")
+    return C.nearest_comparables(points.join(rooms, "house_id"), k)
 
 
 def listing_addresses(spark: SparkSession, root: str) -> DataFrame:
@@ -152,5 +178,37 @@ def price_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
-    """Trend forecast of the monthly median asking price per state market."""
-    return P.price_forecast(parsed_listings(spark, root, keep=("crawled_at",)), horizon)
+    """Each state's expected median asking price in the months after its last one."""
+    return T.price_forecast(price_trend_by_state(spark, root), horizon)
+
+
+def price_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far the forecast would have missed the latest three months."""
+    return T.price_forecast_backtest(price_trend_by_state(spark, root).checkpoint())
+
+
+def restore_properties(spark: SparkSession, root: str, to_batch: int | None = None, store: str | None = None) -> DataFrame:
+    """The properties table as the load of ``to_batch`` left it, restored from its stored copies.
+
+    The model is loaded batch by batch.  Properties get a full copy at the lower
+    median batch and a differential against it after each later one.  ``to_batch``
+    is one of these; by default the last but one, or the only one there is.
+    """
+    store = store or new_location(spark, "snapshots")
+    snapshots, loader = SnapshotStore(spark, store), ModelLoader(spark, f"{store}/live")
+    parsed = parsed_listings(spark, root, keep=("batch_id",))
+    batches = sorted(r.batch_id for r in read_table(spark, root, "raw_listings").select("batch_id").distinct().collect())
+    if not batches:
+        return loader.load(parsed, []).properties
+    cut, taken = (len(batches) - 1) // 2, {}
+    loader.load(parsed, batches[: cut + 1])
+    for i, batch in enumerate(batches[cut:]):
+        table = loader.load(parsed, [batch]).properties
+        at = dt.datetime.now()
+        snapshots.differential(table, "properties", at) if i else snapshots.full(table, "properties", at)
+        taken[batch] = snapshots.last_id("properties")
+    if to_batch is None:
+        to_batch = max(batches[cut], batches[-2]) if len(batches) > 1 else batches[0]
+    if to_batch not in taken:
+        raise ValueError(f"no snapshot of batch {to_batch}; there are {sorted(taken)}")
+    return snapshots.restore("properties", taken[to_batch])

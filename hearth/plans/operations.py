@@ -74,3 +74,8 @@ def audit_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> Dat
 def effective_permissions(spark: SparkSession, root: str) -> DataFrame:
     """Direct and inherited permissions of every user and group."""
     return A.effective_permissions(read_table(spark, root, "principals"), read_table(spark, root, "permissions"))
+
+
+def grant_usage(spark: SparkSession, root: str, database: str = "listings_db") -> DataFrame:
+    """How often each granted data permission was really used."""
+    return A.grant_usage(*(read_table(spark, root, t) for t in ("permissions", "principals", "audit_log")), database)

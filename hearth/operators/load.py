@@ -15,12 +15,12 @@ per-batch aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.text import key_text
 from hearth.operators.clean import PARSED_FIELDS, earliest_per_key, is_complete
-from hearth.operators.model import MODEL_SCHEMAS, PRICE_TIERS, TIERS_SCHEMA, Model, assign_price_tier
+from hearth.operators.model import MODEL_SCHEMAS, PRICE_TIERS, TIERS_SCHEMA, Model, assign_price_tier, numbered
 from hearth.session import path_exists
 
 WINNERS_SCHEMA = (
@@ -144,7 +144,8 @@ class ModelLoader:
             .agg(F.min(F.rtrim("state")).alias("state"))
             .join(known_states, "state_key", "left_anti")
         )
-        self._append("states", _numbered(new_states, "state_id", ["state_key"], states).select("state_id", "state"))
+        new_states = numbered(new_states, "state_id", ["state_key"], [F.left("state_key", F.lit(1))], _largest(states, "state_id"))
+        self._append("states", new_states.select("state_id", "state"))
         states = self.read("states").select("state_id", key_text("state").alias("state_key"))
 
         # Cities: key is (city key, state id); new keys numbered after the maximum.
@@ -156,12 +157,8 @@ class ModelLoader:
             .agg(F.min(F.rtrim("city")).alias("city"))
             .join(known_cities, ["city_key", "state_id"], "left_anti")
         )
-        self._append(
-            "cities",
-            _numbered(new_cities, "city_id", ["city_key", "state_id"], cities).select(
-                "city_id", "city", "state_id"
-            ),
-        )
+        new_cities = numbered(new_cities, "city_id", ["city_key", "state_id"], [F.left("city_key", F.lit(2))], _largest(cities, "city_id"))
+        self._append("cities", new_cities.select("city_id", "city", "state_id"))
         cities = self.read("cities").select("city_id", key_text("city").alias("city_key"), "state_id")
 
         tiers = self.read("price_tiers")
@@ -199,19 +196,6 @@ class ModelLoader:
         self._append("commits", spark.createDataFrame([(batch,)], COMMITS_SCHEMA))
 
 
-def _numbered(df: DataFrame, id_col: str, order: list[str], existing: DataFrame) -> DataFrame:
-    """Number the new keys of one batch after the largest id of ``existing``, in ``order``.
-
-    The numbering needs one global order, so it runs over the new keys of a
-    single batch only, which are few for a place dimension.  The current
-    largest id (0 for an empty table) joins as a one-row broadcast, inside
-    the same job as the append.
-    """
-    start = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_start")).withColumn("_k", F.lit(1))
-    w = Window.orderBy(*order)
-    return (
-        df.withColumn("_k", F.lit(1))
-        .join(F.broadcast(start), "_k")
-        .withColumn(id_col, (F.row_number().over(w) + F.col("_start")).cast("int"))
-        .drop("_k", "_start")
-    )
+def _largest(table: DataFrame, id_col: str) -> int:
+    """The largest id given so far, 0 in an empty table."""
+    return table.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]

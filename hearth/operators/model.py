@@ -22,8 +22,9 @@ from their measured size.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.text import key_text
@@ -106,6 +107,21 @@ def winner_changes(parsed: DataFrame) -> DataFrame:
     ).drop("_prev")
 
 
+def numbered(df: DataFrame, id_col: str, order: list[str], bucket: list[Column], start: int | Column = 0) -> DataFrame:
+    """Number rows from ``start`` + 1 in ``order``.
+
+    ``bucket`` cuts the rows into runs of that order.  Each run is numbered on its own,
+    then moved behind the runs before it, so that only one row per run meets a single task.
+    """
+    names = [f"_b{i}" for i in range(len(bucket))]
+    df = df.withColumns(dict(zip(names, bucket)))
+    runs = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_size"))
+    before = F.coalesce(F.sum("_size").over(Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    own = F.row_number().over(Window.partitionBy(*names).orderBy(*order))
+    placed = df.withColumn(id_col, own).join(runs.withColumn("_before", before), names)
+    return placed.withColumn(id_col, (F.col(id_col) + F.col("_before") + start).cast("int")).drop(*names, "_size", "_before")
+
+
 def _keyed(df: DataFrame) -> DataFrame:
     return df.withColumn("state_key", key_text("state")).withColumn("city_key", key_text("city"))
 
@@ -136,15 +152,8 @@ def model_tables(spark: SparkSession, parsed: DataFrame, materialize: bool = Tru
         .groupBy("city_key", "state_id")
         .agg(F.min(F.struct("batch_id", F.rtrim("city").alias("spelling"))).alias("f"))
     )
-    cities_keyed = first_city.select(
-        F.row_number()
-        .over(Window.orderBy("f.batch_id", "city_key", "state_id"))
-        .cast("int")
-        .alias("city_id"),
-        F.col("f.spelling").alias("city"),
-        "state_id",
-        "city_key",
-    )
+    first_city = first_city.select("city_key", "state_id", "f.batch_id", F.col("f.spelling").alias("city"))
+    cities_keyed = numbered(first_city, "city_id", ["batch_id", "city_key", "state_id"], [F.col("batch_id"), F.left("city_key", F.lit(2))])
 
     tiers = seed_price_tiers(spark)
     banded = assign_price_tier(entered, tiers)
@@ -182,7 +191,7 @@ def model_tables(spark: SparkSession, parsed: DataFrame, materialize: bool = Tru
     )
     details = with_keys.select("bedrooms", "bathrooms", "house_id")
     states = states_keyed.drop("state_key")
-    cities = cities_keyed.drop("city_key")
+    cities = cities_keyed.select("city_id", "city", "state_id")
     # Every loaded property has its detail row from the same clean row, so the
     # wide view needs no fact-to-detail join: only the two name lookups.
     wide = (
@@ -253,8 +262,12 @@ def _violations(table: str, rule: str, breaches: DataFrame) -> DataFrame:
     )
 
 
-def _rows(df: DataFrame) -> DataFrame:
-    return df.select(F.lit(1).alias("w"))
+def _row_breaches(table: str, df: DataFrame, required: list[str], longest: dict[str, int]) -> DataFrame:
+    """The not-null and length rules of one table, counted in one pass over it."""
+    rules = {f"not_null:{c}": F.col(c).isNull() for c in required} | {f"length:{c}": F.length(c) > n for c, n in longest.items()}
+    counts = df.agg(*(F.count_if(breach).alias(f"_{i}") for i, breach in enumerate(rules.values())))
+    entries = (F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(f"_{i}").alias("n_rows")) for i, rule in enumerate(rules))
+    return counts.select(F.inline(F.array(*entries)))
 
 
 def _pk_breaches(df: DataFrame, key: str) -> DataFrame:
@@ -266,7 +279,7 @@ def _pk_breaches(df: DataFrame, key: str) -> DataFrame:
 def _fk_breaches(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows with a non-null key that the parent lacks."""
     keys = parent.select(F.col(parent_key).alias(key)).distinct()
-    return _rows(child.filter(F.col(key).isNotNull()).join(keys, key, "left_anti"))
+    return child.filter(F.col(key).isNotNull()).join(keys, key, "left_anti").select(F.lit(1).alias("w"))
 
 
 def constraint_violations(model: Model) -> DataFrame:
@@ -283,40 +296,24 @@ def constraint_violations(model: Model) -> DataFrame:
         model.property_details,
     )
 
-    def longer(df, col, n):
-        return _rows(df.filter(F.length(col) > n))
-
-    def null(df, col):
-        return _rows(df.filter(F.col(col).isNull()))
-
-    parts = [
+    keys = [
         ("states", "primary_key", _pk_breaches(s, "state_id")),
-        ("states", "not_null:state", null(s, "state")),
-        ("states", "length:state", longer(s, "state", 100)),
         ("cities", "primary_key", _pk_breaches(c, "city_id")),
-        ("cities", "not_null:city", null(c, "city")),
-        ("cities", "length:city", longer(c, "city", 100)),
         ("cities", "foreign_key:state_id", _fk_breaches(c, "state_id", s, "state_id")),
         ("price_tiers", "primary_key", _pk_breaches(t, "tier_id")),
-        ("price_tiers", "not_null:tier", null(t, "tier")),
-        ("price_tiers", "length:tier", longer(t, "tier", 50)),
         ("properties", "primary_key", _pk_breaches(p, "house_id")),
-        ("properties", "length:house_id", longer(p, "house_id", 10)),
-        ("properties", "length:street", longer(p, "street", 200)),
-        ("properties", "not_null:price", null(p, "price")),
-        ("properties", "not_null:sqft", null(p, "sqft")),
         ("properties", "foreign_key:city_id", _fk_breaches(p, "city_id", c, "city_id")),
         ("properties", "foreign_key:tier_id", _fk_breaches(p, "tier_id", t, "tier_id")),
-        ("property_details", "not_null:bedrooms", null(d, "bedrooms")),
-        ("property_details", "not_null:bathrooms", null(d, "bathrooms")),
-        ("property_details", "length:house_id", longer(d, "house_id", 10)),
         ("property_details", "foreign_key:house_id", _fk_breaches(d, "house_id", p, "house_id")),
     ]
-    out = None
-    for table, rule, df in parts:
-        one = _violations(table, rule, df)
-        out = one if out is None else out.unionByName(one)
-    return out
+    rows = [
+        _row_breaches("states", s, ["state"], {"state": 100}),
+        _row_breaches("cities", c, ["city"], {"city": 100}),
+        _row_breaches("price_tiers", t, ["tier"], {"tier": 50}),
+        _row_breaches("properties", p, ["price", "sqft"], {"house_id": 10, "street": 200}),
+        _row_breaches("property_details", d, ["bedrooms", "bathrooms"], {"house_id": 10}),
+    ]
+    return reduce(DataFrame.unionByName, rows + [_violations(*key) for key in keys])
 
 
 def _model_sql() -> dict[str, str]:

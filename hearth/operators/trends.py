@@ -54,7 +54,7 @@ def price_trend_by_state(parsed: DataFrame, wide: DataFrame) -> DataFrame:
     )
 
 
-def forecast_medians(trend: DataFrame, memory: float = 0.5, damping: float = 0.5) -> DataFrame:
+def forecast_medians(trend: DataFrame, memory: float = 0.5, damping: float = 0.25) -> DataFrame:
     """What a state's median price is expected to be after its last month: state, level, slope, last month and number of months.
 
     ``trend`` is the result of :func:`price_trend_by_state`.  The level is a mean of

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearth.operators import clean as C
 from hearth.operators import reports as R
 from hearth.operators.load import ModelLoader
-from hearth.operators.model import assign_price_tier, constraint_violations, seed_price_tiers
+from hearth.operators.model import MODEL_SCHEMAS, Model, assign_price_tier, constraint_violations, seed_price_tiers
 from hearth.operators.rows import first_rows
 from hearth.plans.common import loaded_model, parsed_listings, wide_view, write_table
 from hearth.session import new_location
@@ -88,7 +88,8 @@ def build_wide_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def constraint_violations_job(spark: SparkSession, root: str) -> DataFrame:
     """Breaches of the model's declared rules after loading every batch."""
-    return constraint_violations(loaded_model(spark, root))
+    model = loaded_model(spark, root)
+    return constraint_violations(Model(*(write_table(spark, model.table(name), f"model/{name}") for name in MODEL_SCHEMAS)))
 
 
 def filter_listings(

@@ -28,6 +28,7 @@ from hearth.llm.words import Words, mix, slices
 
 HASH_BITS = 50  # of a shingle, below the number of its text within a slice
 _LOW = np.uint64((1 << HASH_BITS) - 1)
+_ODD = np.uint64(1)
 BLOCK = 1024
 COLUMNS = 4096
 FILTER_BITS = 27
@@ -63,7 +64,7 @@ class Levels:
         for end in bounds[1:]:
             union = (end - 1) * 100 // percent
             apart = union - -(-union * percent // 100)
-            free = 3 + apart // 25
+            free = 3 + apart // 4
             spare.append(free)
             fragments.append(apart + 1 + free if apart else 0)
         self.bounds, self.fragments, self.spare = (np.array(x, np.int64) for x in (bounds, fragments, spare))
@@ -72,18 +73,18 @@ class Levels:
         return np.searchsorted(self.bounds, sizes, "right") - 1
 
 
-def fragment_keys(text: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, level: np.ndarray, levels: Levels) -> tuple[np.ndarray, np.ndarray]:
-    """One key for every fragment of every text at the given level: text number, key.
+def fragment_keys(text: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, level: np.ndarray, levels: Levels) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One key for every fragment of every text at the given level: text number, key; and how many each text must share.
 
     Linked sets agree on `spare` + 1 fragments at least.  Empty fragments give
-    no key, except in a text that has more of them than `spare`: there an empty
-    fragment may be all that two sets agree on.
+    no key and lower that number, except in a text that has more of them than `spare`:
+    there an empty fragment may be all that two sets agree on.
     """
     usable = (level >= 0) & (levels.fragments[np.maximum(level, 0)] > 0) & (sizes > 0)
     keep = usable[text]
     text, shingle = text[keep], shingle[keep]
     if len(text) == 0:
-        return text, shingle
+        return text, shingle, np.zeros(len(sizes), np.int64)
     number = levels.fragments[level[text]].astype(np.uint64)
     part = ((shingle >> np.uint64(HASH_BITS - 30)) * number) >> np.uint64(30)
     place = (text.astype(np.uint64) << np.uint64(40)) | part
@@ -91,46 +92,60 @@ def fragment_keys(text: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, leve
     text, part = text[at], part[at]
     tag = mix(part * np.uint64(4096) + level[text].astype(np.uint64))
     keys = mix(np.add.reduceat(mix(shingle), at) + tag)
-    filled = np.bincount(text, minlength=len(sizes))
+    spare = levels.spare[np.maximum(level, 0)]
+    gaps = levels.fragments[np.maximum(level, 0)] - np.bincount(text, minlength=len(sizes))
     texts, every = [text], [keys]
-    for one in np.flatnonzero(usable & (levels.fragments[np.maximum(level, 0)] - filled > levels.spare[np.maximum(level, 0)])):
+    for one in np.flatnonzero(usable & (gaps > spare)):
         empty = np.setdiff1d(np.arange(levels.fragments[level[one]], dtype=np.uint64), part[text == one])
         texts.append(np.full(len(empty), one))
         every.append(mix(mix(empty * np.uint64(4096) + np.uint64(level[one])) + np.uint64(1)))
-    return np.concatenate(texts), np.concatenate(every)
+    return np.concatenate(texts), np.concatenate(every), spare + 1 - np.where(gaps > spare, 0, gaps)
 
 
 def class_keys(text: np.ndarray, shingle: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Size and 64-bit key of every text's set; equal sets have equal keys."""
+    """Size and key of every text's set; equal sets have equal keys, which are even numbers."""
     sizes = np.bincount(text, minlength=texts)
     total = np.zeros(texts, np.uint64)
     at = first_of_runs(text)
     if len(at):
         total[text[at]] = np.add.reduceat(mix(shingle + np.uint64(1)), at)
-    return sizes, mix(total + sizes.astype(np.uint64))
+    return sizes, mix(total + sizes.astype(np.uint64)) & ~_ODD
 
 
 def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges between classes that agree on a whole fragment."""
+    """Edges between classes that agree on a whole fragment, each class agreeing on enough of them.
+
+    A class takes part at two levels, its own and the one below; the lowest bit of its
+    key tells them apart.
+    """
     bits, levels = bucket_bits(docs.sparkSession), Levels(percent)
+    kinds = {"fragments": np.uint64, "classes": np.uint64, "needed": np.uint16}
+    shape = "bucket int, " + ", ".join(f"{name} binary" for name in kinds)
+
+    def distinct(columns: list[np.ndarray]) -> list[np.ndarray]:
+        order = np.lexsort((columns[1], columns[0]))
+        fragment, key, needed = (c[order] for c in columns)
+        new = np.concatenate(([True], (fragment[1:] != fragment[:-1]) | (key[1:] != key[:-1])))[: len(key)]
+        return [fragment[new], key[new], needed[new]]
 
-    def dealt(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        fragment, key = (np.concatenate([x[i] for x in found]) for i in (0, 1))
-        order = np.argsort(fragment)
-        fragment, key = fragment[order], key[order]
-        rows = [(b, packed(fragment[s]), packed(key[s])) for b, s in deal(fragment, bits)]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "fragments", "classes"])
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), *[pa.binary()] * 3))], ["bucket", *kinds])
+
+    def dealt(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = distinct([np.concatenate([x[i] for x in found]) for i in range(3)])
+        return batch([(b, *(packed(c[s]) for c in columns)) for b, s in deal(columns[0], bits)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
-        for batch in batches:
-            for row, stop, words in slices(batch, "text", lower=True):
+        for texts in batches:
+            for row, stop, words in slices(texts, "text", lower=True):
                 text, shingle = shingle_sets(words, size)
                 sizes, keys = class_keys(text, shingle, stop - row)
                 level = levels.of(sizes)
                 for at in (level, level - 1):
-                    of, fragment = fragment_keys(text, shingle, sizes, at, levels)
-                    found.append((fragment, keys[of]))
+                    of, fragment, needed = fragment_keys(text, shingle, sizes, at, levels)
+                    found.append((fragment, (keys | (at & 1).astype(np.uint64))[of], np.clip(needed, 1, 65535).astype(np.uint16)[of]))
                     held += len(of)
                 if held >= HELD_KEYS:
                     yield dealt(found)
@@ -138,18 +153,36 @@ def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
         if held:
             yield dealt(found)
 
-    def meet(table: pa.Table) -> pa.Table:
-        fragment, key = unpacked(table.column("fragments"), np.uint64), unpacked(table.column("classes"), np.int64)
-        order = np.argsort(fragment)
-        fragment, key = fragment[order], key[order]
-        at = first_of_runs(fragment)
-        least = np.repeat(np.minimum.reduceat(key, at), np.diff(np.append(at, len(key))))
-        other = key != least
-        pairs = np.unique(np.stack((key[other], least[other]), 1), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    dealt = docs.select("text").mapInArrow(cut, "bucket int, fragments binary, classes binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
+    def shared(table: pa.Table) -> pa.Table:
+        columns = distinct([unpacked(table.column(name), kind) for name, kind in kinds.items()])
+        at = first_of_runs(columns[0])
+        runs = np.diff(np.append(at, len(columns[0])))
+        return pa.Table.from_batches([batch([(table.column("bucket")[0].as_py(), *(packed(c[np.repeat(runs > 1, runs)]) for c in columns))])])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            key, needed = (unpacked(rows.column(name), kinds[name]) for name in ("classes", "needed"))
+            key, first, number = np.unique(key, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(needed[first].astype(np.int64)), pa.array(number)], ["class", "needed", "n"])
+
+    groups = stored(docs.select("text").mapInArrow(cut, shape).groupBy("bucket").applyInArrow(shared, shape), "fragments")
+    enough = groups.select("classes", "needed").mapInArrow(count, "class long, needed long, n long").groupBy("class").agg(F.max("needed").alias("needed"), F.sum("n").alias("n"))
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(enough.where("n >= needed"), "class", FILTER_BITS))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for i in range(rows.num_rows):
+                fragment, key = (np.frombuffer(rows.column(name)[i].as_py(), np.uint64) for name in ("fragments", "classes"))
+                keep = wanted.value(key)
+                fragment, key = fragment[keep], (key[keep] & ~_ODD).view(np.int64)
+                if len(key):
+                    at = first_of_runs(fragment)
+                    least = np.repeat(np.minimum.reduceat(key, at), np.diff(np.append(at, len(key))))
+                    other = key != least
+                    pairs = np.unique(np.stack((key[other], least[other]), 1), axis=0)
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return groups.select("fragments", "classes").mapInArrow(meet, "a long, b long").distinct()
 
 
 def links_between(sizes: np.ndarray, owner: np.ndarray, shingle: np.ndarray, percent: int) -> np.ndarray:

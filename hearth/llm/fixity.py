@@ -8,6 +8,7 @@ differ, until it reaches the damaged records.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import os
@@ -30,19 +31,21 @@ def _opened(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location) if "://" in location or location.startswith("file:") else (fs.LocalFileSystem(), location)
 
 
-def warc_record(identifier: str, url: str | None, content: bytes) -> bytes:
-    """One response record, compressed as a gzip member of its own; the same page always gives the same bytes."""
-    head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{identifier}>\r\nWARC-Target-URI: {url or ''}\r\nContent-Type: text/html\r\nContent-Length: {len(content)}\r\n\r\n"
+def warc_record(identifier: str, url: str | None, content: bytes, date: str) -> bytes:
+    """One resource record, compressed as a gzip member of its own; the same page and date always give the same bytes."""
+    head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{identifier}>\r\nWARC-Date: {date}\r\nWARC-Target-URI: {url or ''}\r\nContent-Type: text/html\r\nContent-Length: {len(content)}\r\n\r\n"
     return gzip.compress(head.encode() + content + b"\r\n\r\n", compresslevel=3, mtime=0)
 
 
-def write_warc(pages: DataFrame, location: str) -> DataFrame:
+def write_warc(pages: DataFrame, location: str, captured_at: dt.datetime | None = None) -> DataFrame:
     """Write pages (page_id, url, html) as .warc.gz files, one per partition, and return where each record lies.
 
     The index has page_id, file, ordinal (the record's number in its file),
-    offset and length.  A null html is an empty record.  A repeated task writes
+    offset and length.  Records carry the time `captured_at` (UTC; now, if not
+    given).  A null html is an empty record.  A repeated task writes
     its file anew under another name until it is complete.
     """
+    date = (captured_at or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     id_type = pages.schema["page_id"].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +61,7 @@ def write_warc(pages: DataFrame, location: str) -> DataFrame:
             for batch in batches:
                 rows = []
                 for page, url, html in zip(*(batch.column(c) for c in ("page_id", "url", "html"))):
-                    record = warc_record(f"urn:page:{page.as_py()}", url.as_py(), (html.as_py() or "").encode())
+                    record = warc_record(f"urn:page:{page.as_py()}", url.as_py(), (html.as_py() or "").encode(), date)
                     out.write(record)
                     rows.append((name, ordinal, offset, len(record)))
                     offset, ordinal = offset + len(record), ordinal + 1

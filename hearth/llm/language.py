@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ class Model(dict):
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of belief (0 to 1); ties go to the first name.  `und`, 0 without letters."""
         words = _WORD.findall((text or "").lower())
-        if not words or not self.languages:
+        if not self.languages or not any(map(str.isalpha, chain.from_iterable(words))):
             return UNKNOWN, 0.0
         total = np.zeros(len(self.languages))
         for begin in range(0, len(words), _RECENT // 2):

@@ -10,6 +10,7 @@ documents of their unfilled sequences to each other and pack those again.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -32,13 +33,19 @@ PER_PARTITION = 1 << 17
 
 
 class Tokeniser(dict):
-    """Byte-level BPE ids as packed little-endian 32-bit numbers; a dict of the parts of text seen lately."""
+    """Byte-level BPE ids as packed little-endian 32-bit numbers; a dict of the parts of text seen lately.
+
+    The vocabulary's added tokens, listed in the .json file beside its ranks, stand for themselves in a text.
+    """
 
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.split = regex.compile(SPLIT).findall
+        with open(f"{os.path.splitext(ranks_file)[0]}.json", encoding="utf-8") as file:
+            self.added = {token["content"]: token["id"].to_bytes(4, "little") for token in json.load(file)["added_tokens"]}
+        self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")").split
 
     def __missing__(self, part: str) -> bytes:
         ids = np.array(self.encoding.encode_ordinary(part), "<u4").tobytes()
@@ -49,7 +56,9 @@ class Tokeniser(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text)))
+        if not any(token in text for token in self.added):
+            return b"".join(map(self.__getitem__, self.split(text)))
+        return b"".join(self.added.get(part) or b"".join(map(self.__getitem__, self.split(part))) for part in self.cut(text))
 
 
 @lru_cache(maxsize=1)

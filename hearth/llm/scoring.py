@@ -233,13 +233,16 @@ def score(docs: DataFrame, most_contexts: int = MOST_CONTEXTS, smoothing: float
     hot_keys, hot_counts = _selected(words, max(1, int(total * HOT_SHARE)))
     models = spark.sparkContext.broadcast((_trie(counts.where(F.col("kind") == CONTEXTS), most_contexts), hot_keys, np.log10(hot_counts + smoothing)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    partial = f"row long, doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, score double"
+    own = f"row long, doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, score double"
+    names = ["block", *(c.split()[0] for c in own.split(", ")), "bucket", "keys", "rows"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, keys, logs = models.value
         for batch in batches:
-            number = batch.column("row").to_numpy()
-            cold, cold_rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            if not batch.num_rows:
+                continue
+            block = batch.column("row")[0].as_py()
+            cold, cold_rows = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
             for row, stop, text in slices(batch, "text", lower=True):
                 contexts, begin = byte_contexts(text)
                 coded = np.add.reduceat(trie.log10(contexts), begin[:-1])
@@ -249,35 +252,44 @@ def score(docs: DataFrame, most_contexts: int = MOST_CONTEXTS, smoothing: float
                 known = np.bincount(of[hot], minlength=stop - row)
                 base = np.bincount(of[hot], logs[place[hot]], stop - row) + np.log10(ends + smoothing)
                 cold.append(text.hash[~hot])
-                cold_rows.append(number[row + of[~hot]])
-                own = batch.slice(row, stop - row)
-                columns = [pa.array((number[row:stop] % (1 << bits)).astype(np.int32)), *own.columns[:3], np.diff(text.first) + 1, known + (ends > 0), base, coded]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *(pa.nulls(stop - row, pa.binary()) for _ in range(2))], names)
+                cold_rows.append((row + of[~hot]).astype(np.int32))
+                columns = [np.full(stop - row, block), *batch.slice(row, stop - row).columns[:3], np.diff(text.first) + 1, known + (ends > 0), base, coded]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(stop - row, pa.int32()), *(pa.nulls(stop - row, pa.binary()) for _ in range(2))], names)
             key, of = np.concatenate(cold), np.concatenate(cold_rows)
             order = np.argsort(key)
             key, of = key[order], of[order]
             if rows := [(b, packed(key[s]), packed(of[s])) for b, s in deal(key, bits)]:
                 bucket, key, of = (pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary())))
-                yield pa.RecordBatch.from_arrays([bucket, *(pa.nulls(len(bucket), t) for t in types), key, of], names)
+                yield pa.RecordBatch.from_arrays([pa.array([block] * len(bucket)), *(pa.nulls(len(bucket), batch_type) for batch_type in types), bucket, key, of], names)
 
-    def meet(table: pa.Table, counted: pa.Table) -> pa.Table:
-        whole = table.filter(pc.is_valid(table.column("row"))).select(names[1:-2])
-        key, row = unpacked(table.column("keys"), np.uint64), unpacked(table.column("rows"), np.int64)
-        if not len(key):
-            return whole
+    def meet(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        """What the words of one bucket add to the documents of every block: one row per block."""
         keys, n = unpacked(counted.column("keys"), np.uint64), unpacked(counted.column("counts"), np.int64)
-        place = np.minimum(np.searchsorted(keys, key), max(0, len(keys) - 1))
-        found = np.where(keys[place] == key, n[place], 0) if len(keys) else np.zeros(len(key), np.int64)
-        at, of = np.unique(row, return_inverse=True)
-        zeros = np.zeros(len(at))
-        added = [at, pa.nulls(len(at), types[1]), pa.nulls(len(at), pa.bool_()), zeros.astype(np.int64), np.bincount(of, found > 0).astype(np.int64), np.bincount(of, np.log10(found + smoothing)), zeros]
-        return pa.concat_tables([whole, pa.table(dict(zip(names[1:-2], map(pa.array, added)))).cast(whole.schema)])
-
-    names = ["bucket", *(c.split()[0] for c in partial.split(", ")), "keys", "rows"]
+        rows = []
+        for key, row in zip(asked.column("keys"), asked.column("rows")):
+            key, row = np.frombuffer(key.as_py(), np.uint64), np.frombuffer(row.as_py(), np.int32)
+            place = np.minimum(np.searchsorted(keys, key), max(0, len(keys) - 1))
+            found = np.where(keys[place] == key, n[place], 0) if len(keys) else np.zeros(len(key), np.int64)
+            at, of = np.unique(row, return_inverse=True)
+            rows.append((packed(at), packed(np.bincount(of, found > 0).astype(np.int32)), packed(np.bincount(of, np.log10(found + smoothing)))))
+        columns = list(zip(*rows)) or [()] * 3
+        return pa.table([asked.column("block"), *(pa.array(c, pa.binary()) for c in columns)], ["block", "rows", "known", "base"])
+
+    def add(whole: pa.Table, found: pa.Table) -> pa.Table:
+        """The documents of one block, with what all buckets add to them."""
+        place = whole.column("row").to_numpy() - whole.column("block")[0].as_py()
+        row = unpacked(found.column("rows"), np.int32)
+        size = int(place.max()) + 1
+        known, base = (np.bincount(row, unpacked(found.column(name), kind), size)[place] for name, kind in (("known", np.int32), ("base", np.float64)))
+        columns = [whole.column(name) for name in ("doc_id", "held_out", "n_tokens")]
+        return pa.table([*columns, pc.add(whole.column("n_known"), pa.array(known.astype(np.int64))), pc.add(whole.column("base"), pa.array(base)), whole.column("score")], ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
+
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
     types = [pa.int64(), numbered.limit(0).toArrow().schema.field("doc_id").type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    dealt = numbered.mapInArrow(measure, f"bucket int, {partial}, keys binary, rows binary")
-    met = dealt.groupBy("bucket").cogroup(words.select("bucket", "keys", "counts").groupBy("bucket")).applyInArrow(meet, partial)
-    summed_up = met.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
+    measured = stored(numbered.mapInArrow(measure, f"block long, {own}, bucket int, keys binary, rows binary"), "measured")
+    asked = measured.where("bucket is not null").select("bucket", "block", "keys", "rows")
+    answers = asked.groupBy("bucket").cogroup(words.select("bucket", "keys", "counts").groupBy("bucket")).applyInArrow(meet, "block long, rows binary, known binary, base binary")
+    whole = measured.where("bucket is null").drop("bucket", "keys", "rows")
+    summed_up = whole.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, score double")
     scale = float(np.log10(total + smoothing * (kinds + 1)))
     return summed_up.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), (F.col("base") - F.col("n_tokens") * scale).alias("base_score"), "score")

@@ -5,8 +5,10 @@ All texts are made up for the tests, credentials and personal data included.
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -92,9 +94,8 @@ def test_recurring_passages(spark, texts):
 
 
 def test_packing_keeps_every_token(spark, texts):
-    texts = [*texts, "word " * 5000, "1234 don't  \n\n stop é漢字 <|endoftext|>"]
+    texts = [*texts, "word " * 5000, "1234 don't  \n\n stop é漢字 <|endoftext|>", "<|endoftext|>a <|endoftext|><|endof text|>\n\n<|endoftext|> "]
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
     pieces = packing.tokenised_pieces(frame(spark, texts), packing.vocabulary(), 256)
     rows = packing.pack(pieces, 256, per_partition=20).collect()
@@ -121,7 +122,7 @@ def test_language_of_held_out_texts(spark):
     word = lambda name: "".join(rng.choices(parts[name], k=rng.randint(1, 4)))
     rows = [(name, " ".join(word(name) for _ in range(12))) for name in parts for _ in range(60)]
     model = language.fit(spark.createDataFrame([*rows, (None, "zu"), ("aa", None)], "lang string, text string"))
-    tests = [("aa", "kalokalomikalomi mimimikalo"), ("bb", "ZUZUTHOrezuzutho"), ("und", None), ("und", "12 !"), ("und", "")]
+    tests = [("aa", "kalokalomikalomi mimimikalo"), ("bb", "ZUZUTHOrezuzutho"), ("und", None), ("und", "12 !"), ("und", ""), ("und", "½ ² ³")]
     found = language.identify(spark.createDataFrame(tests, "lang_pred string, text string").withColumnRenamed("lang_pred", "want"), model).collect()
     assert all(r.lang_pred == r.want and 0 <= r.lang_score <= 1 for r in found)
 
@@ -233,6 +234,8 @@ def test_fixity_audit_finds_damage(spark, tmp_path):
     for name in names:
         fixity.copy_file(original, replica, name)
     assert fixity.audit(index, original, replica).count() == 0
+    with gzip.open(f"{original}/{names[0]}") as file:
+        assert re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", file.read(500))
     hit = index.where("file = '%s' and ordinal = 77" % names[0]).first()
     with open(f"{replica}/{names[0]}", "r+b") as file:
         file.seek(hit.offset + 20)
@@ -243,11 +246,12 @@ def test_fixity_audit_finds_damage(spark, tmp_path):
 
 
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd_root):
-    docs = spark.read.parquet(f"{odd_root}/documents.parquet").limit(150).selectExpr("*", "1 as score", "'x' as component_id")
+    docs = spark.read.parquet(f"{odd_root}/documents.parquet").limit(150).selectExpr("*", "1 as score", "'x' as component_id", "2 as _row", "3 as row", "'y' as lang_pred", "4 as doc")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, odd_root)
         assert kept.columns == docs.columns
         assert 100 < kept.count() <= docs.count()
+        assert set(map(tuple, kept.select("score", "component_id", "_row", "row", "lang_pred", "doc").distinct().collect())) == {(1, "x", 2, 3, "y", 4)}
     assert corpus_pipeline.STAGES[-1][1](spark, docs, odd_root).select("doc_id").distinct().count() == docs.count()
 
 

@@ -2,10 +2,12 @@
 
 Vectors are posted to the lists of their nearest centroids; one that lies near a
 boundary is posted to several.  Centroids are searched through an in-memory
-neighbour graph.  How many lists a query reads is settled for each table: some of
-its queries are compared with every vector, which tells how many lists hold the
-wanted share of the true neighbours.  Inner products become distances by one more coordinate that
-gives every vector the same length.
+neighbour graph.  A query reads the lists whose centroids are not much further away
+than its nearest one.  How much further is settled for each table: some of its queries
+are compared with every vector, which tells what ratio of distances reaches the wanted
+share of the true neighbours.  The nearest few lists are read first; from all others
+only vectors that beat what was found there come back.  Inner products become distances
+by one more coordinate that gives every vector the same length.
 
 Equal vectors are searched once: of each, the smallest ids are all that any
 result can show.
@@ -29,6 +31,7 @@ LINKS = 24
 COPIES = 4
 BOUNDARY = 1.1
 BLOCK = 8192
+FIRST_LISTS = 8  # that a query reads before all others
 TRIED = 256  # queries that are compared with every vector
 
 
@@ -127,15 +130,15 @@ def _best(score: np.ndarray, most: int) -> np.ndarray:
     return best
 
 
-def lists_to_read(points: DataFrame, queries: DataFrame, posts: DataFrame, index: Centroids, k: int, recall: float) -> int:
-    """In how many of its nearest lists a query finds the share `recall` of its true neighbours.
+def distance_ratio(points: DataFrame, queries: DataFrame, posts: DataFrame, index: Centroids, k: int, recall: float) -> float:
+    """How many times as far as its nearest list a query must look to find the share `recall` of its true neighbours.
 
     Measured on up to `TRIED` of the queries, against all points.
     """
     some = queries.select("point").distinct().orderBy(F.xxhash64("point"), "point").limit(TRIED)
     tried = points.join(F.broadcast(some), "point").select("point", "embedding").toArrow()
     if not tried.num_rows:
-        return 1
+        return 1.0
     ids, x = tried.column("point").to_numpy(), _matrix(tried.column("embedding").combine_chunks())
     sent = points.sparkSession.sparkContext.broadcast((ids, x))
 
@@ -153,27 +156,31 @@ def lists_to_read(points: DataFrame, queries: DataFrame, posts: DataFrame, index
     true = found.withColumn("n", order).where(F.col("n") <= k).select("asked", "point")
     held = posts.select("point", "list").join(F.broadcast(true), "point").groupBy("asked", "point").agg(F.collect_list("list").alias("lists")).toArrow()
     if not held.num_rows:
-        return 1
-    place = np.argsort(index.search(index.lifted(x, query=True), len(index.points))[0], axis=1)
-    row = dict(zip(ids.tolist(), place))
+        return 1.0
+    lists, distance = index.search(index.lifted(x, query=True), len(index.points))
+    ratio = np.take_along_axis(distance, np.argsort(lists, axis=1), 1) / np.maximum(distance[:, :1], 1e-9)
+    row = dict(zip(ids.tolist(), ratio))
     needed = [row[asked][lists].min() for asked, lists in zip(held.column("asked").to_pylist(), held.column("lists").to_pylist())]
-    return int(np.quantile(needed, recall, method="inverted_cdf")) + 1
+    return float(np.quantile(needed, recall, method="inverted_cdf")) * (1 + 1e-6)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95) -> DataFrame:
     """For each query row the `k` rows with the largest inner product among those found, itself excluded.
 
     `vectors` has vec_id and embedding; rows that hold nulls, non-finite numbers
-    or only zeros take no part, and repeated rows count once.  Returns query_id,
+    or only zeros take no part, nor do those of another length than most; repeated
+    rows count once.  Returns query_id,
     rank from 1, vec_id and score (in double precision), ties to the smaller id.
 
     Centroids are fitted on about `SAMPLE` distinct vectors; every vector is
-    indexed.  A query reads as many of its nearest lists as hold the share `recall`
-    of the true neighbours, by `lists_to_read`.
+    indexed.  A query reads the lists within the `distance_ratio` that finds the share
+    `recall` of the true neighbours.
     """
     spark = vectors.sparkSession
     usable = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)")
     rows = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & usable)
+    if lengths := rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first():
+        rows = rows.where(F.size("embedding") == lengths.length)
     order = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     kept = rows.distinct().withColumn("n", order).where(F.col("n") <= k + 1)
     points = stored(kept.groupBy("embedding").agg(F.min("vec_id").alias("point"), F.sort_array(F.collect_list("vec_id")).alias("ids")), "points")
@@ -205,41 +212,57 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            rows = max(1, 65536 // width)
-            for begin in range(0, whole.num_rows, rows):
-                batch = whole.slice(begin, rows)
-                found, _ = index.value.search(index.value.lifted(_matrix(batch.column("embedding")), query=True), width)
-                yield _posted(batch, np.repeat(np.arange(len(found)), found.shape[1]), found.ravel())
+            for begin in range(0, whole.num_rows, 256):
+                batch = whole.slice(begin, 256)
+                x, width = index.value.lifted(_matrix(batch.column("embedding")), query=True), 2 * FIRST_LISTS
+                found, distance = index.value.search(x, width)
+                while width < len(index.value.points) and (distance[:, -1] <= ratio * distance[:, 0]).any():
+                    width *= 2
+                    found, distance = index.value.search(x, width)
+                row, at = np.nonzero(distance <= np.maximum(ratio * distance[:, :1], distance[:, :1]))
+                posted = _posted(batch, row, found[row, at])
+                yield pa.RecordBatch.from_arrays([*posted.columns, pa.array(at < FIRST_LISTS)], [*posted.schema.names, "first"])
 
     def compare(asked: pa.Table, posted: pa.Table) -> pa.Table:
         if not asked.num_rows or not posted.num_rows:
             return pa.table({"asked": pa.array([], pa.int64()), "point": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         (ask, ids), (x, others) = ((_matrix(t.column("embedding").combine_chunks()), t.column("point").to_numpy()) for t in (asked, posted))
-        order = np.argsort(others)
+        least, order = asked.column("least").to_numpy(), np.argsort(others)
         x, others, out = x[order], others[order], []
         for begin in range(0, len(ask), 256):
             score = ask[begin : begin + 256] @ x.T
             best = _best(score, k + 1)
-            out.append((np.repeat(ids[begin : begin + 256], best.shape[1]), others[best].ravel(), np.take_along_axis(score, best, 1).ravel()))
+            score = np.take_along_axis(score, best, 1)
+            row, at = np.nonzero(score >= least[begin : begin + 256, None])
+            out.append((ids[begin + row], others[best[row, at]], score[row, at]))
         return pa.table(dict(zip(("asked", "point", "score"), map(np.concatenate, zip(*out)))))
 
+    def read(asked: DataFrame) -> DataFrame:
+        """The best vectors of the lists that are asked, those that score `least` or more."""
+        left = asked.join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+        right = posts.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("point"), "blocks")).drop("blocks")
+        return left.groupBy("list", "block").cogroup(right.groupBy("list", "block")).applyInArrow(compare, "asked long, point long, score double")
+
+    def top(by: str) -> Column:
+        return F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), by))
+
     kind = points.schema["embedding"].dataType.simpleString()
     shape = f"list long, point long, embedding {kind}"
     posts = stored(points.select("point", "embedding").mapInArrow(post, shape), "posts")
-    width = lists_to_read(points, queries, posts, index.value, k, recall)
-    asked = points.join(queries.select("point").distinct(), "point").select("point", "embedding").mapInArrow(probe, shape)
+    ratio = distance_ratio(points, queries, posts, index.value, k, recall)
+    asked = stored(points.join(queries.select("point").distinct(), "point").select("point", "embedding").mapInArrow(probe, f"{shape}, first boolean"), "asked")
     blocks = F.broadcast(posts.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
-    left = asked.join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
-    right = posts.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("point"), "blocks")).drop("blocks")
-    close = left.groupBy("list", "block").cogroup(right.groupBy("list", "block")).applyInArrow(compare, "asked long, point long, score double")
-    best = close.groupBy("asked", "point").agg(F.max("score").alias("score"))
-    first = lambda by: F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), by))
-    best = best.withColumn("n", first("point")).where(F.col("n") <= k + 1).join(points.select("point", "ids"), "point")
-    each = best.select("asked", "score", F.explode("ids").alias("vec_id")).withColumn("n", first("vec_id")).where(F.col("n") <= k + 1)
+    close = stored(read(asked.where("first").withColumn("least", F.lit(float("-inf")))), "close")
+    reached = close.groupBy("asked", "point").agg(F.max("score").alias("score")).withColumn("n", top("point")).where(F.col("n") == k + 1)
+    reached = reached.select(F.col("asked").alias("point"), (F.col("score") - 1e-9 * F.abs("score")).alias("reached"))
+    others = asked.where("not first").join(reached, "point", "left").withColumn("least", F.coalesce("reached", F.lit(float("-inf")))).drop("reached")
+    best = close.unionByName(read(others)).groupBy("asked", "point").agg(F.max("score").alias("score"))
+    best = best.withColumn("n", top("point")).where(F.col("n") <= k + 1).join(points.select("point", "ids"), "point")
+    each = best.select("asked", "score", F.explode("ids").alias("vec_id")).withColumn("n", top("vec_id")).where(F.col("n") <= k + 1)
     lists = each.groupBy("asked").agg(F.sort_array(F.collect_list(F.struct("n", "vec_id", "score"))).alias("found"))
     others = queries.withColumnRenamed("vec_id", "query_id").join(lists, F.col("point") == F.col("asked"))
-    top = others.select("query_id", F.posexplode(F.slice(F.filter("found", lambda c: c["vec_id"] != F.col("query_id")), 1, k)))
-    return top.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score")
+    ranked = others.select("query_id", F.posexplode(F.slice(F.filter("found", lambda c: c["vec_id"] != F.col("query_id")), 1, k)))
+    return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score")
 
 
 def _posted(batch: pa.RecordBatch, row: np.ndarray, lists: np.ndarray) -> pa.RecordBatch:

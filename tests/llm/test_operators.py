@@ -202,7 +202,7 @@ def test_nearest_vectors(spark):
     x = rng.standard_normal((3000, 16)) + 2 * rng.integers(0, 4, (3000, 1))
     x[100:200] = x[100]
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
-    odd = [(5000, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16), (5060, [None] * 16), rows[7]]
+    odd = [(5000, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16), (5060, [None] * 16), (5080, [9.0] * 15), rows[7]]
     vectors = spark.createDataFrame([*rows, *odd], "vec_id bigint, embedding array<double>")
     found = {}
     for r in neighbours.nearest(vectors, vectors["vec_id"] % 100 == 0, 10).orderBy("query_id", "rank").collect():

@@ -152,6 +152,30 @@ def grant_usage(permissions: DataFrame, principals: DataFrame, log: DataFrame, d
     return holders.join(used, same, "left").groupBy(*grants.columns).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_uses"), F.max("last").alias("last_used_at"))
 
 
+def access_without_grant(permissions: DataFrame, principals: DataFrame, log: DataFrame, database: str = "listings_db") -> DataFrame:
+    """Data access that succeeded in ``database`` though no grant covers it, or a denial forbids it.
+
+    A permission covers an event by the rules of :func:`grant_usage`; CONTROL covers
+    every action.  The owner, ``dbo``, may do everything; nobody may without a known
+    name.  Events are summed up per principal, action and object first.
+    """
+    events = audit_events(log, database).filter("succeeded and not principal <=> 'dbo'")
+    used = events.groupBy("principal", normalised_action().alias("action"), F.col("object_name").alias("used_object")).agg(
+        F.count(F.lit(1)).alias("n_events"), F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at")
+    )
+    actions = F.when(F.col("permission") == "CONTROL", F.array(*map(F.lit, DATA_ACTIONS))).otherwise(F.array("permission"))
+    rules = permissions.select("grantee_id", F.explode(actions).alias("permission"), "state", "class_desc", "object_name").distinct()
+    names = reached_principals(principals).join(principals.select(F.col("principal_id").alias("who"), F.col("name").alias("holder")), "who")
+    rules = rules.join(names.select(F.col("via").alias("grantee_id"), "holder").distinct(), "grantee_id")
+    any_object = (F.col("class_desc") != "OBJECT_OR_COLUMN") | F.col("object_name").isNull() | F.col("used_object").isNull()
+    covers = (F.col("holder") == F.col("principal")) & (F.col("permission") == F.col("action")) & (any_object | (F.col("object_name") == F.col("used_object")))
+    judged = used.join(rules, covers, "left").groupBy(*used.columns).agg(
+        F.coalesce(F.bool_or(F.col("state").isin("GRANT", "GRANT_WITH_GRANT_OPTION")), F.lit(False)).alias("granted"),
+        F.coalesce(F.bool_or(F.col("state") == "DENY"), F.lit(False)).alias("denied"),
+    )
+    return judged.filter("denied or not granted").select("principal", "action", F.col("used_object").alias("object_name"), "denied", "n_events", "first_at", "last_at")
+
+
 def write_bursts(events: DataFrame, threshold: int = 50, window: str = "10 minutes") -> DataFrame:
     """Principals with at least ``threshold`` data-changing events in a tumbling window."""
     writes = events.filter(F.col("principal").isNotNull() & normalised_action().isin(WRITE_ACTIONS))
@@ -183,3 +207,25 @@ SELECT principal, upper(trim(action)) AS action, CAST(event_time AS DATE) AS day
        count(*) FILTER (WHERE NOT succeeded) AS n_failed
 FROM audit_log GROUP BY principal, upper(trim(action)), CAST(event_time AS DATE)
 """
+
+ACCESS_WITHOUT_GRANT_SQL = """
+WITH RECURSIVE reach AS (
+  SELECT principal_id AS who, principal_id AS via FROM principals
+  UNION SELECT r.who, q.principal_id FROM reach r JOIN (SELECT principal_id, unnest(role_ids) AS role FROM principals) m
+    ON m.principal_id = r.via JOIN principals q ON q.principal_id = m.role
+),
+used AS (
+  SELECT principal, upper(trim(action)) AS action, object_name, count(*) AS n_events, min(event_time) AS first_at, max(event_time) AS last_at
+  FROM audit_log WHERE succeeded AND database_name = 'listings_db' AND principal IS DISTINCT FROM 'dbo'
+    AND upper(trim(action)) IN ('SELECT', 'INSERT', 'UPDATE', 'DELETE', 'EXECUTE')
+  GROUP BY ALL
+),
+rules AS (SELECT n.name, p.* FROM permissions p JOIN reach r ON r.via = p.grantee_id JOIN principals n ON n.principal_id = r.who),
+judged AS (
+  SELECT u.*, coalesce(bool_or(state IN ('GRANT', 'GRANT_WITH_GRANT_OPTION')), false) AS granted, coalesce(bool_or(state = 'DENY'), false) AS denied
+  FROM used u LEFT JOIN rules r ON r.name = u.principal AND (r.permission = u.action OR r.permission = 'CONTROL')
+    AND (r.class_desc <> 'OBJECT_OR_COLUMN' OR r.object_name IS NULL OR u.object_name IS NULL OR r.object_name = u.object_name)
+  GROUP BY u.principal, u.action, u.object_name, n_events, first_at, last_at
+)
+SELECT principal, action, object_name, denied, n_events, first_at, last_at FROM judged WHERE denied OR NOT granted
+"""

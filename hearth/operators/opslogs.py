@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.text import micros_between
+from hearth.operators.ordered import day_bucket, running_count_in_order
 
 
 def backup_history(sets: DataFrame, media: DataFrame, database: str = "listings_db") -> DataFrame:
@@ -115,6 +116,36 @@ def backup_chain_check(sets: DataFrame) -> DataFrame:
     )
 
 
+def restore_plan(sets: DataFrame, media: DataFrame, to_time: dt.datetime = dt.datetime(2026, 12, 31)) -> DataFrame:
+    """Per database, the backup files that bring it back to ``to_time``, in the order to restore them.
+
+    First comes the latest full backup, then the latest differential made on it,
+    then the log backups after these, up to the first that cannot be used.  A set is
+    usable when it was finished by ``to_time`` and has a file.  Steps are counted
+    day by day, so a database that logs every minute is not one task.
+    """
+    at = F.struct("started_at", "media_set_id")
+    with_file = media.select("media_set_id", F.lit(True).alias("_file")).distinct()
+    finished = F.coalesce(F.col("finished_at") <= F.lit(to_time.isoformat(" ")).cast("timestamp_ntz"), F.lit(False))
+    known = sets.join(with_file, "media_set_id", "left").select(
+        "media_set_id", "database_name", "type", "started_at", at.alias("_at"), (finished & F.col("_file").isNotNull()).alias("_usable")
+    )
+    full = known.filter("_usable and type = 'D'").groupBy("database_name").agg(F.max("_at").alias("_full"))
+    bases = backup_chain_check(sets).select("media_set_id", "base_media_set_id")
+    on_full = known.filter("_usable and type = 'I'").join(bases, "media_set_id").join(full, "database_name")
+    differential = on_full.filter("base_media_set_id = _full.media_set_id").groupBy("database_name").agg(F.max("_at").alias("_differential"))
+    start = full.join(differential, "database_name", "left").withColumn("_start", F.coalesce("_differential", "_full"))
+    logs = known.filter("type = 'L'").join(start.select("database_name", "_start"), "database_name").filter("_at > _start")
+    broken = logs.filter("not _usable").groupBy("database_name").agg(F.min("_at").alias("_broken"))
+    logs = logs.join(broken, "database_name", "left").filter("_broken is null or _at < _broken").select("database_name", "type", "_at")
+    first = start.select("database_name", F.explode(F.array(F.struct(F.lit("D").alias("type"), F.col("_full").alias("_at")), F.struct(F.lit("I").alias("type"), F.col("_differential").alias("_at")))).alias("s"))
+    steps = first.select("database_name", "s.*").filter("_at is not null").unionByName(logs).select("database_name", "type", "_at.*").withColumn("_one", F.lit(True))
+    numbered = running_count_in_order(steps, ["database_name"], ["started_at", "media_set_id"], "_one", day_bucket("started_at"), "step")
+    return numbered.join(media.select("media_set_id", "location"), "media_set_id").select(
+        "database_name", F.col("step").cast("int").alias("step"), "media_set_id", "type", "started_at", "location"
+    )
+
+
 def backup_duration_stats(sets: DataFrame) -> DataFrame:
     """Per database and type: sets, unfinished sets, mean and longest duration in seconds."""
     micros = micros_between("started_at", "finished_at")
@@ -183,8 +214,6 @@ def job_failure_streaks(runs: DataFrame, min_len: int = 3) -> DataFrame:
     the count of non-failed positions before them, which numbers the
     streaks without a per-job sequential scan.
     """
-    from hearth.operators.ordered import running_count_in_order
-
     positions = runs.groupBy("job_id", "run_date", "run_time", "step_id").agg(
         F.min((F.col("run_status") == 0).cast("int")).alias("_all_failed")
     )
@@ -261,3 +290,24 @@ UNION ALL SELECT 'backup_sets.media', count(*) FROM backup_sets s
 UNION ALL SELECT 'backup_media.media_set_id', count(*) FROM backup_media m
   WHERE NOT EXISTS (SELECT 1 FROM backup_sets s WHERE s.media_set_id = m.media_set_id)
 """
+
+RESTORE_PLAN_SQL = """
+WITH s AS (
+  SELECT *, coalesce(finished_at <= TIMESTAMP '2026-12-31 00:00:00', false) AND media_set_id IN (SELECT media_set_id FROM backup_media) AS usable
+  FROM backup_sets
+),
+d AS (SELECT DISTINCT ON (database_name) * FROM s WHERE usable AND type = 'D' ORDER BY database_name, started_at DESC, media_set_id DESC),
+based AS (
+  SELECT i.*, (SELECT f.media_set_id FROM s f WHERE f.type = 'D' AND f.finished_at IS NOT NULL AND f.database_name = i.database_name
+               AND f.started_at < i.started_at ORDER BY f.started_at DESC, f.media_set_id DESC LIMIT 1) AS base
+  FROM s i WHERE i.usable AND i.type = 'I'
+),
+i AS (SELECT DISTINCT ON (b.database_name) b.* FROM based b JOIN d ON b.base = d.media_set_id ORDER BY b.database_name, b.started_at DESC, b.media_set_id DESC),
+head AS (SELECT * FROM d UNION ALL SELECT * EXCLUDE (base) FROM i),
+last AS (SELECT database_name, max((started_at, media_set_id)) AS at FROM head GROUP BY database_name),
+l AS (SELECT s.*, bool_and(usable) OVER (PARTITION BY database_name ORDER BY s.started_at, s.media_set_id) AS unbroken
+      FROM s JOIN last USING (database_name) WHERE type = 'L' AND (s.started_at, s.media_set_id) > last.at),
+steps AS (SELECT * FROM head UNION ALL SELECT * EXCLUDE (unbroken) FROM l WHERE unbroken),
+n AS (SELECT *, row_number() OVER (PARTITION BY database_name ORDER BY started_at, media_set_id) AS step FROM steps)
+SELECT database_name, CAST(step AS INTEGER) AS step, media_set_id, type, started_at, location FROM n JOIN backup_media USING (media_set_id)
+"""

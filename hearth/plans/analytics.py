@@ -12,13 +12,17 @@ from hearth.operators import comparables as C
 from hearth.operators import geo as G
 from hearth.operators import history as H
 from hearth.operators import pricing as P
+from hearth.operators import profiles
+from hearth.operators import supply as S
 from hearth.operators import trends as T
 from hearth.operators.clean import clean_staging
+from hearth.operators.crawl import ingest_detail_pages
 from hearth.operators.entity import address_entity_resolution as resolve_entities
 from hearth.operators.load import ModelLoader
 from hearth.operators.model import assign_price_tier, model_tables, seed_price_tiers
 from hearth.operators.snapshots import SnapshotStore
 from hearth.plans.common import loaded_model, parsed_listings, wide_view
+from hearth.plans.crawl import stage_crawled_listings
 from hearth.session import new_location, shared_root
 from hearth.sources.tables import read_table
 
@@ -54,6 +58,25 @@ def price_cut_summary(spark: SparkSession, root: str) -> DataFrame:
     return H.price_cut_summary(parsed_listings(spark, root, keep=("crawled_at",)), wide_view(spark, root))
 
 
+def relisted_houses(spark: SparkSession, root: str, days: int = 60) -> DataFrame:
+    """Houses that were away from the crawls for ``days`` or more and came back."""
+    return S.relisted_houses(S.house_stays(parsed_listings(spark, root, keep=("crawled_at",)), days))
+
+
+def market_supply(spark: SparkSession, root: str, days: int = 60) -> DataFrame:
+    """Per state and month: houses on the market, new, back and gone."""
+    stays = S.house_stays(parsed_listings(spark, root, keep=("crawled_at",)), days)
+    latest = read_table(spark, root, "raw_listings").agg(F.max("crawled_at").alias("crawled_at"))
+    return S.market_supply(stays, wide_view(spark, root), latest, days)
+
+
+def house_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One current record per house from staging, archived search pages, detail pages and the geocoder."""
+    seen = profiles.sightings(read_table(spark, root, "raw_listings"), stage_crawled_listings(spark, root))
+    facts = ingest_detail_pages(read_table(spark, root, "detail_pages"))
+    return profiles.house_profiles(seen, facts, read_table(spark, root, "geocode_cache"))
+
+
 def property_price_scd2(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Merge the load batches not yet merged into a stored price history; returns its versions.
 
@@ -97,6 +120,11 @@ def map_points(spark: SparkSession, root: str) -> DataFrame:
     return G.map_points(geocode_listings(spark, root))
 
 
+def map_tiles(spark: SparkSession, root: str, max_zoom: int = 14) -> DataFrame:
+    """All mapped houses summed up per map tile and zoom."""
+    return G.map_tiles(map_points(spark, root), max_zoom)
+
+
 def map_center(spark: SparkSession, root: str) -> DataFrame:
     """Mean coordinate of the geocoded properties."""
     return G.map_center(geocode_listings(spark, root))

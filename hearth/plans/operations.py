@@ -33,6 +33,11 @@ def backup_chain_check(spark: SparkSession, root: str) -> DataFrame:
     return O.backup_chain_check(read_table(spark, root, "backup_sets"))
 
 
+def restore_plan(spark: SparkSession, root: str, to_time: dt.datetime = dt.datetime(2026, 12, 31)) -> DataFrame:
+    """The backup files that bring each database back to ``to_time``, in order."""
+    return O.restore_plan(read_table(spark, root, "backup_sets"), read_table(spark, root, "backup_media"), to_time)
+
+
 def backup_duration_stats(spark: SparkSession, root: str) -> DataFrame:
     """Backup counts and durations per database and type."""
     return O.backup_duration_stats(read_table(spark, root, "backup_sets"))
@@ -79,3 +84,8 @@ def effective_permissions(spark: SparkSession, root: str) -> DataFrame:
 def grant_usage(spark: SparkSession, root: str, database: str = "listings_db") -> DataFrame:
     """How often each granted data permission was really used."""
     return A.grant_usage(*(read_table(spark, root, t) for t in ("permissions", "principals", "audit_log")), database)
+
+
+def access_without_grant(spark: SparkSession, root: str, database: str = "listings_db") -> DataFrame:
+    """Data access that succeeded without a permission, or against a denial."""
+    return A.access_without_grant(*(read_table(spark, root, t) for t in ("permissions", "principals", "audit_log")), database)

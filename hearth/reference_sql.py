@@ -1,6 +1,6 @@
 """Reference SQL of the queries, gathered from the modules that define them."""
 
-from hearth.operators.access import AUDIT_ACTIVITY_DAILY_SQL, AUDIT_EVENTS_SQL, PERMISSION_REPORT_SQL
+from hearth.operators.access import ACCESS_WITHOUT_GRANT_SQL, AUDIT_ACTIVITY_DAILY_SQL, AUDIT_EVENTS_SQL, PERMISSION_REPORT_SQL
 from hearth.operators.clean import (
     CLEAN_STAGING_SQL,
     CLEANING_REJECTS_SQL,
@@ -19,8 +19,10 @@ from hearth.operators.opslogs import (
     JOB_FAILURE_SUMMARY_SQL,
     JOB_HISTORY_SQL,
     ORPHAN_REFERENCES_SQL,
+    RESTORE_PLAN_SQL,
 )
 from hearth.operators.reports import REPORTS_SQL
+from hearth.operators.supply import MARKET_SUPPLY_SQL, RELISTED_HOUSES_SQL
 
 ORACLE_SQL = {
     "parse_listing_fields": PARSE_LISTING_FIELDS_SQL,
@@ -43,4 +45,8 @@ ORACLE_SQL = {
     "audit_events": AUDIT_EVENTS_SQL,
     "permission_report": PERMISSION_REPORT_SQL,
     "audit_activity_daily": AUDIT_ACTIVITY_DAILY_SQL,
+    "access_without_grant": ACCESS_WITHOUT_GRANT_SQL,
+    "restore_plan": RESTORE_PLAN_SQL,
+    "relisted_houses": RELISTED_HOUSES_SQL,
+    "market_supply": MARKET_SUPPLY_SQL,
 }

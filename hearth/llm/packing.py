@@ -2,9 +2,9 @@
 
 Documents are cut into pieces no longer than a sequence, dealt at random over
 partitions and packed by best-fit decreasing.  Dual-feasible functions give a
-lower bound on the number of sequences that any packing needs; where the count
-meets it, the packing is certified.  While there is a gap, partitions hand the
-documents of their unfilled sequences to each other and pack those again.
+lower bound on the number of sequences that any packing needs; a partition whose
+count meets it is certified.  Partitions with a gap hand the documents of their
+unfilled sequences to each other and pack those again.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from hearth.llm.exchange import stored
 
@@ -140,52 +140,52 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
     return sequence, offset
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, per_partition: int = PER_PARTITION, rounds: int = 4) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, per_partition: int = PER_PARTITION) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces that have a `length` of 1 to `capacity`.
 
     Each sequence is filled from 0 without gaps.  Pieces are dealt over
-    partitions of about `per_partition`.  While the total exceeds the lower bound
-    of all pieces together, the pieces of unfilled sequences are dealt anew and
-    packed again; a round that saves nothing ends it.
+    partitions of about `per_partition`, each with a lower bound of its own.  A
+    partition that meets its bound is certified: it hands over only its emptiest
+    sequence, which rounding up can leave.  Any other hands over all its unfilled
+    sequences.  What was handed over is dealt anew and packed again, until the
+    total meets the lower bound of all pieces together or a round saves nothing.
     """
     pieces = stored(pieces, "pieces")
-    sizes = pieces.groupBy("length").count().collect()
     counts = np.zeros(capacity + 1, np.int64)
-    for length, count in sizes:
+    for length, count in pieces.groupBy("length").count().collect():
         counts[length] = count
     bound = lower_bound(counts)
-    schema = StructType([*pieces.schema, *(StructField(name, LongType()) for name in ("sequence_id", "offset", "filled"))])
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType()), StructField("loose", BooleanType())])
 
     def fill(group: pa.Table) -> pa.Table:
         size, part = group.column("length").to_numpy(), group.column("part")[0].as_py()
         sequence, offset = best_fit_decreasing(size, capacity)
-        filled = np.bincount(sequence, size).astype(np.int64)[sequence]
-        for name, values in (("sequence_id", (part << 32) + sequence), ("offset", offset), ("filled", filled)):
+        filled = np.bincount(sequence, size)
+        loose = filled < capacity
+        if len(filled) == lower_bound(np.bincount(size, minlength=capacity + 1)):
+            loose &= np.arange(len(filled)) == filled.argmin()
+        for name, values in (("sequence_id", (part << 32) + sequence), ("offset", offset), ("loose", loose[sequence])):
             group = group.append_column(name, pa.array(values))
         return group.drop_columns("part")
 
     done, loose, left, first_part = None, pieces, int(counts.sum()), 0
-    held, before = 0, None
-    for turn in range(rounds):
+    held, open_before, turn = 0, None, 0
+    while True:
         parts = max(1, -(-left // per_partition))
-        dealt = loose.withColumn("part", F.pmod(F.xxhash64(F.lit(turn), "doc_id", "piece"), F.lit(parts)) + first_part)
+        dealt = loose.withColumn("part", F.pmod(F.xxhash64(F.lit(turn), "doc_id", "piece", "start"), F.lit(parts)) + first_part)
         packed_now = stored(dealt.groupBy("part").applyInArrow(fill, schema), "packed")
-        first_part += parts
-        state = packed_now.agg(
-            F.sum(F.expr(f"if(offset = 0 and filled = {capacity}, 1, 0)")), F.sum(F.expr("if(offset = 0, 1, 0)")), F.sum(F.expr(f"if(filled < {capacity}, 1, 0)"))
-        ).first()
-        full, used, left = (x or 0 for x in state)
-        if before is not None and used >= before[0]:
+        used, still_open, left = (x or 0 for x in packed_now.agg(*map(F.expr, ("count_if(offset = 0)", "count_if(offset = 0 and loose)", "count_if(loose)"))).first())
+        if open_before is not None and used >= open_before:
             break
-        kept = done
-        whole = packed_now.where(F.col("filled") == capacity)
-        result = packed_now if kept is None else kept.unionByName(packed_now)
-        done = whole if kept is None else kept.unionByName(whole)
-        held, before = held + full, (used - full,)
-        if held + used - full <= bound or not left or parts == 1:
+        result = packed_now if done is None else done.unionByName(packed_now)
+        held, open_before = held + used - still_open, still_open
+        if held + still_open <= bound or not left or parts == 1:
             break
-        loose = packed_now.where(F.col("filled") < capacity).drop("sequence_id", "offset", "filled")
-    return result.drop("filled")
+        closed = packed_now.where("not loose")
+        done = closed if done is None else done.unionByName(closed)
+        loose = packed_now.where("loose").drop("sequence_id", "offset", "loose")
+        first_part, turn = first_part + parts, turn + 1
+    return result.drop("loose")
 
 
 def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k") -> str:

@@ -75,21 +75,21 @@ class Model(dict):
         return self.languages[best], float(1 / np.exp(np.maximum((total - total[best]) * np.log(10), -700)).sum())
 
 
-def _frequencies(counts: DataFrame, languages: list[str], most: int) -> tuple[list[str], np.ndarray]:
-    """The `most` commonest terms of (lang, term, n) with their log frequency in each language; ties in the order of terms."""
+def _frequencies(counts: DataFrame, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """All terms of (lang, term, n) with their log frequency in each language."""
     by_language = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
     total = np.maximum(1, np.array(counts.agg(*by_language).first(), float))
-    table = counts.groupBy("term").agg(F.sum("n").alias("n"), *by_language).orderBy(F.desc("n"), "term").limit(most).toArrow()
+    table = counts.groupBy("term").agg(*by_language).toArrow()
     share = np.stack([table.column(f"n{i}").to_numpy() for i in range(len(languages))], 1) / total
     return table.column("term").to_pylist(), np.where(share > 0, np.log10(np.maximum(share, 1e-300)), MISSING).astype(np.float32)
 
 
-def fit(labelled: DataFrame, rows_per_language: int = 2000, most_words: int = 100_000, most_grams: int = 150_000) -> Model:
+def fit(labelled: DataFrame, rows_per_language: int = 2000) -> Model:
     """Learn from the `text` and `lang` of labelled rows.
 
     About `rows_per_language` whole texts of each language are used, chosen by a
-    hash of the text, so the cost of fitting and the size of the model stay the
-    same for any corpus.  Rows without text or language are left out.
+    hash of the text, and every word and n-gram of them is kept, so the cost of
+    fitting and the size of the model stay the same for any corpus.  Rows without text or language are left out.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     rows = dict(labelled.groupBy("lang").count().collect())
@@ -120,7 +120,7 @@ def fit(labelled: DataFrame, rows_per_language: int = 2000, most_words: int = 10
 
     words = stored(gathered(sample.mapInArrow(count_words, "lang string, term string, n long")), "words")
     ngrams = stored(gathered(words.mapInArrow(count_grams, "lang string, term string, n long")), "grams")
-    return Model(languages, *_frequencies(words, languages, most_words), *_frequencies(ngrams, languages, most_grams))
+    return Model(languages, *_frequencies(words, languages), *_frequencies(ngrams, languages))
 
 
 def _counted(counts: Counter) -> pa.RecordBatch:

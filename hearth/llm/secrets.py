@@ -20,7 +20,7 @@ _WORDS = re.compile("password|passwd|secret|token|api_?key", re.A | re.I)
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 _ACCESS = re.compile("AKIA[A-Z0-9]{12,}")
 _HEX = re.compile("(?<![0-9a-f])[0-9a-f]{32,}+")
-_CANDIDATE = re.compile("(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
+_CANDIDATE = re.compile("(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
 
 
 class CharacterClass(NamedTuple):
@@ -33,11 +33,14 @@ class CharacterClass(NamedTuple):
 
 
 CLASSES = (
-    CharacterClass("hex", frozenset("0123456789abcdefABCDEF"), 20, 3.0),
+    CharacterClass("hex", frozenset("0123456789abcdefABCDEF"), 16, 2.9),
+    CharacterClass("alphanumeric", frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"), 16, 3.5),
     CharacterClass("base64", frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"), 20, 3.8),
 )
-#: Not secrets, however random: strings of letters or of digits alone, paths and dashed words, UUIDs.
-ALLOWED = (r"[A-Za-z=_/+-]+", r"[0-9=_/+-]+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+#: Joined words: capitals, or lower-case runs of two letters or more; single letters and short numbers stand alone.
+_JOINED_WORDS = r"(?:[A-Z]++(?![a-z])|[A-Z]*+[a-z]{2,}+|(?<![A-Za-z])[A-Za-z](?![A-Za-z])|(?<![A-Za-z0-9])[0-9]{1,8}+(?![A-Za-z])|[=_/+-]++)++"
+#: Not secrets, however random: words of one case, joined words and paths of them, strings of digits alone, UUIDs.
+ALLOWED = (_JOINED_WORDS, r"[0-9=_/+-]+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 
 
 def random_parts(text: str, kind: CharacterClass) -> list[tuple[int, int]]:

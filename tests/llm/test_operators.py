@@ -110,6 +110,16 @@ def test_packing_keeps_every_token(spark, texts):
     assert len(place) <= sum(map(len, ids)) / 256 * 1.05 + 2
 
 
+def test_packing_ends_only_when_nothing_is_saved(spark):
+    rng = random.Random(5)
+    sizes = [rng.choice([35, 36, 40, 30, 28]) for _ in range(600)] + [100] * 5
+    schema = "doc_id long, piece int, start long, length long"
+    rows = packing.pack(spark.createDataFrame([(1, 0, i, n) for i, n in enumerate(sizes)], schema), 100, per_partition=30).collect()
+    assert sorted(r.start for r in rows) == list(range(len(sizes)))
+    alone, _ = packing.best_fit_decreasing(np.array(sizes), 100)
+    assert packing.lower_bound(np.bincount(sizes, minlength=101)) <= len({r.sequence_id for r in rows}) <= alone.max() + 1 + 605 // 30
+
+
 def test_lower_bound_of_large_pieces():
     counts = np.zeros(101, np.int64)
     counts[[51, 34]] = 6, 3
@@ -167,6 +177,16 @@ def test_revealing_words_are_marked_in_every_text(spark):
     assert not any(rows[i] for i in range(5, 205))
 
 
+def test_random_keys_of_any_case_and_length():
+    rng = random.Random(3)  # the keys are made up for the test
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    for alphabet, length in ((letters + "0123456789", 18), (letters, 40), ("0123456789abcdef", 20)):
+        found = [secrets.find_secrets("is " + "".join(rng.choices(alphabet, k=length)) + ".") for _ in range(200)]
+        assert sum(map(bool, found)) >= 180
+    for plain in ("getElementsByClassName", "internationalization-of-a-library", "articles/2021/technology/latest", "2021-01-02-10-30-00-000", "covid19vaccine2021"):
+        assert not secrets.find_secrets(plain), plain
+
+
 def test_secrets(spark):
     key = "q9Zx7Lm2Vb5Kt8Rw3Yp6"
     texts = [f"see {key} and Password = 'abcdefgh'", "AKIA" + "Z9" * 8, "0123456789abcdef" * 2, "thisisonlyalongwordwithoutsecrets", None, "token: short"]

@@ -37,8 +37,8 @@ CLASSES = (
     CharacterClass("alphanumeric", frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"), 16, 3.5),
     CharacterClass("base64", frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"), 20, 3.8),
 )
-#: Joined words: capitals, or lower-case runs of two letters or more; single letters and short numbers stand alone.
-_JOINED_WORDS = r"(?:[A-Z]++(?![a-z])|[A-Z]*+[a-z]{2,}+|(?<![A-Za-z])[A-Za-z](?![A-Za-z])|(?<![A-Za-z0-9])[0-9]{1,8}+(?![A-Za-z])|[=_/+-]++)++"
+#: Joined words: capitals, or lower-case runs of two letters or more; single letters and short numbers stand alone, or numbers follow long words.
+_JOINED_WORDS = r"(?:[A-Z]++(?![a-z])|[A-Z]*+[a-z]{2,}+|(?<![A-Za-z])[A-Za-z](?![A-Za-z])|(?<![A-Za-z0-9])[0-9]{1,8}+(?![A-Za-z])|(?<=[a-z]{4})[0-9]{1,8}+(?=[a-z]{4}|[^A-Za-z]|\Z)|[=_/+-]++)++"
 #: Not secrets, however random: words of one case, joined words and paths of them, strings of digits alone, UUIDs.
 ALLOWED = (_JOINED_WORDS, r"[0-9=_/+-]+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 

@@ -137,12 +137,46 @@ def test_language_of_held_out_texts(spark):
     assert all(r.lang_pred == r.want and 0 <= r.lang_score <= 1 for r in found)
 
 
+def plain_log10(train, text):
+    """Prediction by partial matching, one byte after another, over dictionaries."""
+    follow = {}
+    for line in train:
+        line = b"\xff" * 5 + (line or "").lower().encode() + b"\xff"
+        for i in range(5, len(line)):
+            for order in range(6):
+                follow.setdefault(line[i - order : i], Counter())[line[i]] += 1
+    line, total = b"\xff" * 5 + (text or "").lower().encode() + b"\xff", 0.0
+    for i in range(5, len(line)):
+        gone = set()
+        for order in range(5, -1, -1):
+            seen = {c: n for c, n in follow.get(line[i - order : i], {}).items() if c not in gone}
+            if line[i] in seen:
+                total += np.log10((seen[line[i]] - 0.5) / sum(seen.values()))
+                break
+            if seen:
+                total += np.log10(len(seen) / 2 / sum(seen.values()))
+                gone |= {*seen}
+        else:
+            total -= np.log10(256 - len(gone))
+    return total
+
+
 def test_byte_contexts_give_a_distribution():
     keys = np.array([int.from_bytes(b"\xff\xff\xff" + b"ab" + c) for c in (b"a", b"b")], np.uint64)
-    trie = scoring.Trie(keys, np.array([3, 2]), np.empty(0, np.uint64), np.empty(0, np.int64))
+    levels = scoring.deepened([], keys, np.array([3, 2]), scoring.ORDER)
     for context in (b"\xff\xff\xffab", b"\xff\xff\xffxb", b"zzzzz"):
         every = np.array([int.from_bytes(context + bytes([c])) for c in range(256)], np.uint64)
-        assert abs((10 ** trie.log10(every)).sum() - 1) < 0.2
+        assert abs((10 ** scoring.log10_in(levels, every)).sum() - 1) < 1e-6
+
+
+@pytest.mark.parametrize("most_common", [0, 40, 1 << 20])
+def test_scores_against_byte_by_byte_coding(spark, texts, most_common):
+    """What is sent to every task bounds memory, and changes no score."""
+    some = [*texts[:8], *texts[-12:], "é漢字 new", "zzz é漢"]
+    docs = frame(spark, some).selectExpr("doc_id", "text", "doc_id % 5 = 0 as held_out")
+    train = [t for i, t in enumerate(some) if i % 5]
+    for r in scoring.score(docs, most_common).collect():
+        assert r.score == pytest.approx(plain_log10(train, some[r.doc_id]), rel=1e-5)
 
 
 def test_scores_against_word_counts(spark, texts):

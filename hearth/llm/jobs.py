@@ -48,8 +48,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document, and the words that reveal whom it belongs to."""
-    return personal.scan_personal(documents(spark, folder))
+    """Personal data in every document, the words that reveal whom it belongs to, and a digest of the text without them."""
+    return personal.scan_personal(documents(spark, folder)).withColumn("sanitised_sha256", F.sha2("sanitised", 256)).drop("sanitised")
 
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Addresses and numbers are found by form.  A word can reveal an entity as well:
 from how often it stands near the entity and in how many texts of the corpus at
 all, their pointwise mutual information tells how much of the entity's information
-content the word discloses.  Such a word is marked wherever it stands.  Words that disclose more than a threshold are generalised, or removed
-if they disclose everything.
+content the word discloses.  Words that disclose more than a threshold are marked
+wherever they stand, and generalised or removed in the sanitised text.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,7 +31,6 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W\d_]+")
 NEAR = 60  # characters on either side that are an entity's context
 FILTER_BITS = 24
-HELD_TERMS = 1_000_000
 
 
 def passes_luhn(digits: str) -> bool:
@@ -98,28 +96,26 @@ def _passing(words: Iterable[str], known: KeyFilter) -> set[str]:
     return {words[i] for i in np.flatnonzero(known(keys))}
 
 
-def _texts_with(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many of the texts each of the terms stands; a few others may be among them."""
-    sent = texts.sparkSession.sparkContext.broadcast(_filter(terms))
+def _terms_by_text(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Which of the terms stand in each distinct text, by the text's fingerprint; a few other words may be among them."""
+    sent = docs.sparkSession.sparkContext.broadcast(_filter(terms))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[str] = Counter()
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column("text"):
-                held.update(_passing(map(str.lower, _TERM.findall(text.as_py())), sent.value))
-                if len(held) > HELD_TERMS:
-                    yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["term", "n"])
-                    held = Counter()
-        yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["term", "n"])
+            found = [[*_passing(map(str.lower, _TERM.findall(text.as_py())), sent.value)] for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("print"), pa.array(found, pa.list_(pa.string()))], ["print", "terms"])
 
-    return texts.mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("texts"))
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("print"), "text")
+    return texts.mapInArrow(find, "print long, terms array<string>").groupBy("print").agg(F.first("terms").alias("terms"))
 
 
-def scan_personal(docs: DataFrame, disclosed: float = 0.8, contexts: int = 3) -> DataFrame:
+def scan_personal(docs: DataFrame, disclosed: float = 0.8, contexts: int = 3, remove_terms: bool = False) -> DataFrame:
     """Spans of personal data in every text (null: empty): one row per input row, with its doc_id.
 
     `n_email`, `n_ip`, `n_card` and `n_phone` count entities, `base_sha256` is a
     digest of their spans, and `spans` adds the revealing words as `term`.
+    `sanitised` is the text with every span generalised to its kind; with
+    `remove_terms`, revealing words are removed instead.
 
     A word reveals an entity if it discloses the share `disclosed` of the
     entity's information content and stands near it in `contexts` different
@@ -133,13 +129,13 @@ def scan_personal(docs: DataFrame, disclosed: float = 0.8, contexts: int = 3) ->
     pairs = distinct.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both"))
     of_term, of_entity = pairs.groupBy("term").agg(F.sum("both").alias("near_term")), distinct.groupBy("entity").agg(F.count("*").alias("with_entity"))
     likely = stored(pairs.where(F.col("both") >= contexts).join(of_term, "term").join(of_entity, "entity"), "likely")
-    texts = docs.select("text").where("text is not null").distinct()
-    number = docs.where("text is not null").select(F.xxhash64("text").alias("print")).distinct().count()
-    every = F.lit(float(max(number, distinct.count())))
+    texts = stored(_terms_by_text(docs, likely), "terms")
+    of_texts = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
+    every = F.lit(float(max(texts.count(), distinct.count())))
     with_term = F.greatest("near_term", F.coalesce("texts", F.lit(0)))
     information = F.log(every) - F.log("with_entity")
     revealing = stored(
-        likely.join(_texts_with(texts, likely), "term", "left")
+        likely.join(of_texts, "term", "left")
         .where((F.log(F.col("both") * every) - F.log(with_term * F.col("with_entity")) >= disclosed * information) & (information > 0))
         .select("term").distinct(),
         "revealing",
@@ -155,21 +151,29 @@ def scan_personal(docs: DataFrame, disclosed: float = 0.8, contexts: int = 3) ->
             for _, start, end in spans:
                 inside[start:end] = True
             places = [{"term": w, "start": a, "end": b} for w, a, b in words if w in passing and not inside[a:b].any()]
-        return (*(sum(s[0] == k for s in spans) for k in KINDS[:4]), digest(joined(spans, KINDS)), [{"start": a, "end": b, "kind": k} for k, a, b in spans], places)
+        clean = text if places else _generalised(text, spans)
+        return (*(sum(s[0] == k for s in spans) for k in KINDS[:4]), digest(joined(spans, KINDS)), [{"start": a, "end": b, "kind": k} for k, a, b in spans], places, clean)
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    schema = f"n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, found {span}, places array<struct<term:string,start:long,end:long>>"
+    schema = f"n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, found {span}, places array<struct<term:string,start:long,end:long>>, text string"
     found = stored(map_texts(numbered, scan, schema, ("row", "doc_id")), "personal")
     places = found.select("row", F.explode("places").alias("t")).select("row", "t.*").join(revealing, "term")
     terms = places.groupBy("row").agg(F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"))).alias("terms"))
     order = F.array(*map(F.lit, KINDS))
-    spans = F.concat("found", F.coalesce("terms", F.array().cast(span)))
-    ranked = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    text = F.array_join(F.transform(ranked, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.join(terms, "row", "left").select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", text.alias("spans"))
+    ranked = F.array_sort(F.transform("found", lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    spans = F.array_join(F.transform(ranked, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",").alias("spans")
+    counts = ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256"]
+    # Only texts that may hold a revealing word travel to the place where that is decided.
+    settled = found.where("size(places) = 0").select(*counts, spans, F.col("text").alias("sanitised"))
+    open_ = found.where("size(places) > 0").join(terms, "row", "left").withColumn("found", F.concat("found", F.coalesce("terms", F.array().cast(span))))
+    clean = F.udf(lambda text, spans: sanitised(text, spans, remove_terms), "string", useArrow=True)
+    return settled.unionByName(open_.select(*counts, spans, "text").select(*counts, "spans", clean("text", "spans").alias("sanitised")))
+
+
+def _generalised(text: str, spans: Iterable[Span], remove_terms: bool = False) -> str:
+    return replaced(text, spans, lambda kind, _: "" if remove_terms and kind == "term" else f"[{kind.upper()}]")
 
 
 def sanitised(text: str, spans: str, remove_terms: bool = False) -> str:
     """`text` with the listed spans generalised to their kind, such as [EMAIL]; revealing words can be removed instead."""
-    found = [(k, int(a), int(b)) for k, a, b in (s.split(":") for s in spans.split(",") if s)]
-    return replaced(text, found, lambda kind, _: "" if remove_terms and kind == "term" else f"[{kind.upper()}]")
+    return _generalised(text, [(k, int(a), int(b)) for k, a, b in (s.split(":") for s in spans.split(",") if s)], remove_terms)

@@ -197,6 +197,8 @@ def test_personal_data_and_revealing_words(spark):
     found = personal.scan_personal(frame(spark, [*near, *others, text, None])).collect()
     rows = {r.doc_id: r for r in found}
     assert rows[0].n_email == 1 and "email:18:35" in rows[0].spans and "term:5:12" in rows[0].spans
+    assert rows[0].sanitised == "onex [TERM] twox [EMAIL] threex [TERM]"
+    assert rows[3].sanitised == "call 0word [PHONE] about plain0 things" and rows[24].sanitised == ""
     assert personal.sanitised(near[0], rows[0].spans, remove_terms=True).startswith("onex  twox [EMAIL]")
     assert (rows[23].n_email, rows[23].n_ip, rows[23].n_card, rows[24].spans) == (2, 2, 1, "")
 

@@ -1,33 +1,35 @@
-"""Batch-by-batch, insert-only load of the model into stored tables.
-
-Per batch, in dependency order: the winner log (earliest-arrival row per
-house so far), states, cities, price tiers, properties, property details,
-then a commit marker.  Every append first anti-joins the stored table on its
-natural key, and the winner log is rewritten per batch partition, so
-rerunning a batch, or resuming after a stop at any step, adds nothing.
-Each step reads back what the previous step wrote, never a lazy plan over a
-table it appends to afterwards.
-
-Work per batch is proportional to the batch plus one scan of the winner
-log for the current seq per house; a hot house costs one row after the
-per-batch aggregation.
+"""Insert-only load of the model into stored tables, in batch order.
+
+All batches not yet loaded go through together, in dependency order: the
+winner log (the rows that become their house's earliest-arrival row at their
+batch), states, cities, price tiers, properties, property details, then one
+commit marker per batch.  What a batch brings is decided by its place in the
+order of batches, so the tables end as if each had been loaded on its own, and
+the number of Spark jobs does not grow with the number of batches.
+
+Every append first anti-joins the stored table on its natural key, and a log
+counts only once its batches are committed, so rerunning a batch, or resuming
+after a stop at any step, adds nothing.  Each step reads back what the previous
+step wrote, never a lazy plan over a table it appends to afterwards.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.text import key_text
 from hearth.operators.clean import PARSED_FIELDS, earliest_per_key, is_complete
-from hearth.operators.model import MODEL_SCHEMAS, PRICE_TIERS, TIERS_SCHEMA, Model, assign_price_tier, numbered
+from hearth.operators.model import MODEL_SCHEMAS, PRICE_TIERS, PROPERTIES_SCHEMA, TIERS_SCHEMA, Model, assign_price_tier, numbered, winner_changes
 from hearth.session import path_exists
 
 WINNERS_SCHEMA = (
     "house_id string, seq bigint, street string, city string, state string, zip_code string, "
     "bedrooms int, bathrooms int, sqft int, price int, batch_id bigint"
 )
-COMMITS_SCHEMA = "batch_id bigint"
+COMMITS_SCHEMA = "batch_id bigint, winners string"
 
 
 class ModelLoader:
@@ -41,7 +43,7 @@ class ModelLoader:
         return f"{self.location}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        schema = {**MODEL_SCHEMAS, "winners": WINNERS_SCHEMA, "commits": COMMITS_SCHEMA}[name]
+        schema = {**MODEL_SCHEMAS, "commits": COMMITS_SCHEMA}[name]
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _append(self, name: str, df: DataFrame) -> None:
@@ -59,13 +61,21 @@ class ModelLoader:
             self._append("price_tiers", self.spark.createDataFrame(PRICE_TIERS, TIERS_SCHEMA))
 
     def committed_batches(self) -> set[int]:
-        return {r.batch_id for r in self.read("commits").distinct().collect()}
+        return {r.batch_id for r in self.read("commits").select("batch_id").distinct().collect()}
 
     def model(self) -> Model:
         return Model(*(self.read(n) for n in MODEL_SCHEMAS))
 
+    def properties_at(self, batch: int) -> DataFrame:
+        """The properties as the load of ``batch`` left them."""
+        return self.properties_by_batch().filter(F.col("batch_id") <= batch).drop("batch_id")
+
+    def properties_by_batch(self) -> DataFrame:
+        """The properties, each with the ``batch_id`` that brought it."""
+        return self.spark.read.schema(f"{PROPERTIES_SCHEMA}, batch_id bigint").parquet(self.path("properties"))
+
     def load(self, parsed: DataFrame, batches: list[int] | None = None) -> Model:
-        """Load ``parsed`` (with ``batch_id``) batch by batch in ascending order.
+        """Load ``parsed`` (with ``batch_id``) as if batch by batch in ascending order.
 
         ``batches`` defaults to every batch id present.  Committed batches
         are skipped, so a later call with more batches loads only the new
@@ -77,96 +87,73 @@ class ModelLoader:
             batches = [r.batch_id for r in parsed.select("batch_id").distinct().collect()]
         done = self.committed_batches()
         pending = sorted(b for b in batches if b not in done)
-        if not pending:
-            return self.model()
-        staged = self.stage(parsed, pending)
-        for b in pending:
-            self.load_batch(staged, b)
+        if pending:
+            self.load_batches(parsed, pending)
         return self.model()
 
-    def stage(self, parsed: DataFrame, batches: list[int]) -> DataFrame:
-        """Write the parsed rows of ``batches`` once, partitioned by batch.
-
-        Each batch step then reads only its own partition instead of
-        rescanning and reparsing all of staging.  The write replaces exactly
-        the partitions of ``batches``, so staging again after a stop yields
-        the same rows and leaves committed batches alone.
-        """
-        cols = ["house_id", "seq", *PARSED_FIELDS[1:], "batch_id"]
-        (
-            parsed.filter(F.col("batch_id").isin(batches) & F.col("house_id").isNotNull())
-            .select(*cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path("staged"))
-        )
-        return self.spark.read.schema(WINNERS_SCHEMA).parquet(self.path("staged"))
-
-    def _current_seq(self, before: int) -> DataFrame | None:
-        """Per house, the seq of its winning row over the batches before ``before``."""
-        if not path_exists(self.spark, self.path("winners")):
+    def _log(self, without: list[int]) -> DataFrame | None:
+        """The winner log of the committed batches other than ``without``: house_id, seq, batch_id."""
+        commits = self.read("commits").filter(~F.col("batch_id").isin(without))
+        places = [r.winners for r in commits.select("winners").distinct().collect()]
+        if not places:
             return None
-        log = self.read("winners").filter(F.col("batch_id") < before)
-        return log.groupBy("house_id").agg(F.min("seq").alias("_cur"))
+        log = self.spark.read.schema(WINNERS_SCHEMA).parquet(*places)
+        return log.filter(~F.col("batch_id").isin(without)).select("house_id", "seq", "batch_id")
 
     def load_batch(self, parsed: DataFrame, batch: int) -> None:
         """Load one batch; the tables must exist with the bands seeded, as :meth:`load` leaves them."""
-        spark = self.spark
-        cols = ["house_id", "seq", *PARSED_FIELDS[1:]]
-        rows = parsed.filter((F.col("batch_id") == batch) & F.col("house_id").isNotNull()).select(*cols)
-        candidates = earliest_per_key(rows, ["house_id"], "seq", cols)
-
-        cur = self._current_seq(batch)
-        if cur is not None:
-            candidates = candidates.join(cur, "house_id", "left").filter(
-                F.col("_cur").isNull() | (F.col("seq") < F.col("_cur"))
-            ).drop("_cur")
-        (
-            candidates.withColumn("batch_id", F.lit(batch).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path("winners"))
-        )
-        changed = self.read("winners").filter(F.col("batch_id") == batch)
+        self.load_batches(parsed, [batch])
+
+    def load_batches(self, parsed: DataFrame, batches: list[int]) -> None:
+        """Load several batches at once; the tables must exist with the bands seeded, as :meth:`load` leaves them."""
+        cols = [f.split()[0] for f in WINNERS_SCHEMA.split(", ")]
+        rows = parsed.filter(F.col("batch_id").isin(batches) & F.col("house_id").isNotNull()).select(*cols)
+        log = self._log(without=batches)
+        if log is not None:
+            rows = rows.unionByName(log, allowMissingColumns=True)
+        place = self.path(f"winners/{uuid.uuid4().hex}")
+        winner_changes(rows).filter(F.col("batch_id").isin(batches)).select(*cols).write.parquet(place)
         entered = (
-            changed.filter(is_complete())
+            self.spark.read.schema(WINNERS_SCHEMA).parquet(place)
+            .filter(is_complete())
             .withColumn("state_key", key_text("state"))
             .withColumn("city_key", key_text("city"))
         )
 
-        # States: new keys numbered after the current maximum, in key order.
+        # States: new keys numbered after the current maximum, by the batch that first has them, then by key.
         states = self.read("states")
-        known_states = states.select(key_text("state").alias("state_key"))
         new_states = (
             entered.groupBy("state_key")
-            .agg(F.min(F.rtrim("state")).alias("state"))
-            .join(known_states, "state_key", "left_anti")
+            .agg(F.min(F.struct("batch_id", F.rtrim("state").alias("state"))).alias("first"))
+            .select("state_key", "first.*")
+            .join(states.select(key_text("state").alias("state_key")), "state_key", "left_anti")
+        )
+        new_states = numbered(
+            new_states, "state_id", ["batch_id", "state_key"], [F.col("batch_id"), F.left("state_key", F.lit(1))], _largest(states, "state_id")
         )
-        new_states = numbered(new_states, "state_id", ["state_key"], [F.left("state_key", F.lit(1))], _largest(states, "state_id"))
         self._append("states", new_states.select("state_id", "state"))
         states = self.read("states").select("state_id", key_text("state").alias("state_key"))
 
-        # Cities: key is (city key, state id); new keys numbered after the maximum.
+        # Cities: the key is (city key, state id), numbered likewise.
         cities = self.read("cities")
-        known_cities = cities.select(key_text("city").alias("city_key"), "state_id")
         new_cities = (
             entered.join(states, "state_key")
             .groupBy("city_key", "state_id")
-            .agg(F.min(F.rtrim("city")).alias("city"))
-            .join(known_cities, ["city_key", "state_id"], "left_anti")
+            .agg(F.min(F.struct("batch_id", F.rtrim("city").alias("city"))).alias("first"))
+            .select("city_key", "state_id", "first.*")
+            .join(cities.select(key_text("city").alias("city_key"), "state_id"), ["city_key", "state_id"], "left_anti")
+        )
+        new_cities = numbered(
+            new_cities, "city_id", ["batch_id", "city_key", "state_id"], [F.col("batch_id"), F.left("city_key", F.lit(2))], _largest(cities, "city_id")
         )
-        new_cities = numbered(new_cities, "city_id", ["city_key", "state_id"], [F.left("city_key", F.lit(2))], _largest(cities, "city_id"))
         self._append("cities", new_cities.select("city_id", "city", "state_id"))
         cities = self.read("cities").select("city_id", key_text("city").alias("city_key"), "state_id")
 
-        tiers = self.read("price_tiers")
-
-        # Properties: unseen house ids whose clean row is priced inside a band.
-        known_props = self.read("properties").select("house_id")
+        # Properties: unseen house ids, from their first clean row that is priced inside a band.
+        banded = assign_price_tier(entered, self.read("price_tiers"))
+        priced = earliest_per_key(banded, ["house_id"], "batch_id", [c for c in banded.columns if c not in ("seq", "tier", "min_price", "max_price")])
         new_props = (
-            assign_price_tier(entered.join(known_props, "house_id", "left_anti"), tiers)
+            priced.join(self.read("properties").select("house_id"), "house_id", "left_anti")
             .join(states, "state_key")
             .join(cities, ["city_key", "state_id"])
             .select(
@@ -177,23 +164,21 @@ class ModelLoader:
                 "city_id",
                 "tier_id",
                 "street",
+                "batch_id",
             )
         )
         self._append("properties", new_props)
 
-        # Details: clean rows whose sqft equals the stored sqft, for ids without details.
-        # Only a house whose winner changed in this batch can newly qualify: any
-        # other house has the same clean row and stored property as before.
+        # Details: the same rows, where sqft equals the stored sqft, for ids without details.
         props = self.read("properties").select("house_id", F.col("sqft").alias("_stored_sqft"))
-        known_details = self.read("property_details").select("house_id")
         new_details = (
-            entered.join(props, "house_id")
+            priced.join(props, "house_id")
             .filter(F.col("sqft").cast("double") == F.col("_stored_sqft"))
-            .join(known_details, "house_id", "left_anti")
+            .join(self.read("property_details").select("house_id"), "house_id", "left_anti")
             .select("bedrooms", "bathrooms", "house_id")
         )
         self._append("property_details", new_details)
-        self._append("commits", spark.createDataFrame([(batch,)], COMMITS_SCHEMA))
+        self._append("commits", self.spark.createDataFrame([(b, place) for b in batches], COMMITS_SCHEMA).coalesce(1))
 
 
 def _largest(table: DataFrame, id_col: str) -> int:

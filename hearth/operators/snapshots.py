@@ -37,13 +37,14 @@ class SnapshotStore:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 
-    def _record(self, table_name: str, taken_at: dt.datetime, kind: str, location: str, n_rows: int) -> DataFrame:
+    def _record(self, table_name: str, taken_at: dt.datetime, kind: str, copies: list[tuple[str, int]]) -> DataFrame:
+        """Enter snapshots, each with its location and number of rows; returns their manifest rows."""
         last = self.manifest().agg(F.coalesce(F.max("snapshot_id"), F.lit(0))).first()[0]
-        row = self.spark.createDataFrame(
-            [(int(last) + 1, table_name, taken_at, kind, location, int(n_rows))], MANIFEST_SCHEMA
+        rows = self.spark.createDataFrame(
+            [(int(last) + i, table_name, taken_at, kind, location, int(n)) for i, (location, n) in enumerate(copies, 1)], MANIFEST_SCHEMA
         )
-        row.write.mode("append").parquet(self.manifest_path)
-        return row
+        rows.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        return rows
 
     def _fresh(self, table_name: str, kind: str) -> str:
         return f"{self.root}/{table_name}/{kind}-{uuid.uuid4().hex}"
@@ -53,7 +54,7 @@ class SnapshotStore:
         location = self._fresh(table_name, "full")
         df.write.mode("errorifexists").parquet(location)
         n_rows = self.spark.read.parquet(location).count()
-        return self._record(table_name, taken_at, "D", location, n_rows)
+        return self._record(table_name, taken_at, "D", [(location, n_rows)])
 
     def last_full(self, table_name: str) -> DataFrame:
         """The rows of the latest full copy of ``table_name``."""
@@ -74,9 +75,41 @@ class SnapshotStore:
         location = self._fresh(table_name, "diff")
         diff.write.mode("errorifexists").parquet(location)
         written = self.spark.read.schema(diff.schema).parquet(location)
-        self._record(table_name, taken_at, "I", location, written.count())
+        self._record(table_name, taken_at, "I", [(location, written.count())])
         return written
 
+    def differentials(self, history: DataFrame, version: str, versions: list[int], table_name: str, taken_at: dt.datetime) -> dict[int, int]:
+        """Write a differential against the last full copy for each of ``versions``; returns their snapshot ids.
+
+        ``history`` holds the table's rows with the ``version`` that brought them; a
+        row is part of that version and of all later ones.  Each differential is
+        cumulative and stands alone.  The table and its full copy are compared once,
+        however many versions there are.
+        """
+        if not versions:
+            return {}
+        cols = [c for c in history.columns if c != version]
+        base = self.last_full(table_name).select(*cols, F.lit(None).cast("long").alias("_since"))
+        rows = history.select(*cols, F.col(version).cast("long").alias("_since")).unionByName(base)
+        counted = rows.groupBy(*cols).agg(F.count_if(F.col("_since").isNull()).alias("_held"), F.collect_list("_since").alias("_since"))
+        moved = counted.filter((F.size("_since") != F.col("_held")) | (F.array_max("_since") > min(versions)))
+        steps = self.spark.createDataFrame([(v,) for v in versions], "_version long")
+        beyond = F.size(F.filter("_since", lambda since: since <= F.col("_version"))) - F.col("_held")
+        diff = (
+            moved.join(F.broadcast(steps))
+            .withColumn("_beyond", beyond)
+            .filter("_beyond <> 0")
+            .select(*cols, F.when(F.col("_beyond") > 0, "added").otherwise("removed").alias("change"), "_version", F.explode(F.sequence(F.lit(1), F.abs("_beyond"))))
+            .drop("col")
+        )
+        location = self._fresh(table_name, "diff")
+        diff.hint("rebalance", F.col("_version")).write.partitionBy("_version").parquet(location)
+        schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in diff.schema)}"
+        sizes = dict(self.spark.read.schema(schema).parquet(location).groupBy("_version").count().collect())
+        self._record(table_name, taken_at, "I", [(f"{location}/_version={v}", sizes.get(v, 0)) for v in versions])
+        last = self.last_id(table_name)
+        return {v: last - len(versions) + i for i, v in enumerate(versions, 1)}
+
     def restore(self, table_name: str, snapshot_id: int) -> DataFrame:
         """The table as it stood at a snapshot, from the stored copies alone, written to a new location.
 
@@ -89,7 +122,7 @@ class SnapshotStore:
         if wanted is None or full is None:
             raise ValueError(f"snapshot {snapshot_id} of {table_name} cannot be restored")
         table = self.spark.read.parquet(full.location)
-        if wanted.type == "I":
+        if wanted.type == "I" and wanted.n_rows:
             changes = self.spark.read.parquet(wanted.location)
             added, removed = (changes.filter(F.col("change") == kind).select(*table.columns) for kind in ("added", "removed"))
             table = table.exceptAll(removed).unionByName(added)

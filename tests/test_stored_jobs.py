@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators.access import grant_usage
 from hearth.operators.history import PriceHistory
+from hearth.operators.snapshots import SnapshotStore
 from hearth.plans import analytics, listings, publish
 from hearth.sources.tables import TABLE_SCHEMAS, read_table
 
@@ -80,6 +81,33 @@ def test_price_history_merges_each_batch_once(spark, tmp_path):
         history.merge(spark.createDataFrame([("a", 0, 1, "s", "c", "NV", "1", 1, 1, 1, 5)], shape))
 
 
+def jobs_of(spark, kind, work):
+    """How many Spark jobs a call starts."""
+    spark.sparkContext.setJobGroup(kind, kind)
+    work()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(kind))
+
+
+@pytest.mark.parametrize("job", [analytics.restore_properties])
+def test_many_batches_cost_no_more_jobs_than_few(spark, tmp_path, job):
+    for n in (3, 24):
+        write(spark, f"{tmp_path}/{n}", "raw_listings", [listing(i, 1 + i % n, i // 2, f"${400 + i},000") for i in range(48)])
+    few, many = (jobs_of(spark, f"{job.__name__}-{n}", lambda: job(spark, f"{tmp_path}/{n}").collect()) for n in (3, 24))
+    assert 0 < many < 1.5 * few
+
+
+def test_differentials_of_several_versions_each_restore(spark, tmp_path):
+    store = SnapshotStore(spark, f"{tmp_path}/store")
+    rows = [("a", 1), ("a", 1), ("b", 2), ("a", 3), (None, 3), ("c", 5)]
+    history = spark.createDataFrame(rows, "name string, version long")
+    store.full(spark.createDataFrame([("a",), ("a",), ("gone",)], "name string"), "names", AT)
+    taken = store.differentials(history, "version", [1, 2, 3, 4, 5], "names", AT)
+    for version, snapshot in taken.items():
+        assert rows_of(store.restore("names", snapshot)) == sorted([(n,) for n, v in rows if v <= version], key=repr)
+    assert [r.n_rows for r in store.manifest().orderBy("snapshot_id").collect()] == [3, 1, 2, 4, 4, 5]
+
+
 def test_grant_usage(spark):
     """Names and statements are made up for the test."""
     people = [(1, "ann", "SQL_USER", [3, 3]), (2, "bob", "SQL_USER", None), (3, "readers", "DATABASE_ROLE", [4]), (4, "all", "DATABASE_ROLE", [3, 99])]

@@ -102,7 +102,7 @@ def batch_clean_rows(parsed: DataFrame) -> DataFrame:
 
 
 class PriceHistory:
-    """A stored, versioned history of clean prices, merged batch by batch.
+    """A stored, versioned history of clean prices, merged in batch order.
 
     Only changes are stored: a batch adds the houses whose price differs from
     their current one.  A batch counts once its entry in the list of merged
@@ -121,27 +121,29 @@ class PriceHistory:
         return dict(map(tuple, self.spark.read.schema(self.MERGED).parquet(path).collect())) if path_exists(self.spark, path) else {}
 
     def changes(self) -> DataFrame:
-        places = list(self.merged().values())
+        places = sorted(set(self.merged().values()))
         return self.spark.read.schema(self.CHANGES).parquet(*places) if places else self.spark.createDataFrame([], self.CHANGES)
 
     def merge(self, parsed: DataFrame) -> None:
-        """Merge every batch of ``parsed`` that is not yet merged, in ascending order."""
+        """Merge every batch of ``parsed`` that is not yet merged, as if one by one in ascending order.
+
+        A clean row is a change if its price differs from that of the house's clean
+        row before it, which is in another new batch or, for the first, already stored.
+        """
         done = self.merged()
         batches = sorted(r.batch_id for r in parsed.select("batch_id").distinct().collect() if r.batch_id not in done)
         if batches and done and batches[0] < max(done):
             raise ValueError(f"batch {batches[0]} is older than merged batch {max(done)}")
         if not batches:
             return
-        staged = f"{self.location}/staged/{uuid.uuid4().hex}"
-        clean = batch_clean_rows(parsed.filter(F.col("batch_id").isin(batches))).select("house_id", "price", "batch_id")
-        clean.write.partitionBy("batch_id").parquet(staged)
-        for batch in batches:
-            rows = self.spark.read.schema(self.CHANGES).parquet(staged).filter(F.col("batch_id") == batch)
-            current = self.changes().groupBy("house_id").agg(F.max_by("price", "batch_id").alias("_current"))
-            place = f"{self.location}/changes/{batch}-{uuid.uuid4().hex}"
-            changed = rows.join(current, "house_id", "left").filter(F.col("_current").isNull() | (F.col("price") != F.col("_current")))
-            changed.select("house_id", "price", "batch_id").write.parquet(place)
-            self.spark.createDataFrame([(batch, place)], self.MERGED).write.mode("append").parquet(f"{self.location}/merged")
+        rows = batch_clean_rows(parsed.filter(F.col("batch_id").isin(batches))).select("house_id", "price", "batch_id")
+        before = F.lag("price").over(Window.partitionBy("house_id").orderBy("batch_id"))
+        current = self.changes().groupBy("house_id").agg(F.max_by("price", "batch_id").alias("_current"))
+        changed = rows.withColumn("_before", before).join(current, "house_id", "left").filter(~F.col("price").eqNullSafe(F.coalesce("_before", "_current")))
+        place = f"{self.location}/changes/{uuid.uuid4().hex}"
+        changed.select("house_id", "price", "batch_id").write.parquet(place)
+        merged = self.spark.createDataFrame([(batch, place) for batch in batches], self.MERGED)
+        merged.coalesce(1).write.mode("append").parquet(f"{self.location}/merged")
 
     def versions(self) -> DataFrame:
         """One row per version: house_id, price, the batches it is valid from and to (NULL while current), is_current."""

@@ -89,7 +89,7 @@ def jobs_of(spark, kind, work):
     return len(spark.sparkContext.statusTracker().getJobIdsForGroup(kind))
 
 
-@pytest.mark.parametrize("job", [listings.load_model, analytics.restore_properties])
+@pytest.mark.parametrize("job", [listings.load_model, analytics.restore_properties, analytics.property_price_scd2])
 def test_many_batches_cost_no_more_jobs_than_few(spark, tmp_path, job):
     for n in (3, 24):
         write(spark, f"{tmp_path}/{n}", "raw_listings", [listing(i, 1 + i % n, i // 2, f"${400 + i},000") for i in range(48)])

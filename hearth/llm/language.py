@@ -53,10 +53,11 @@ class Model(dict):
 
     def __missing__(self, word: str) -> int:
         row = len(self)
+        padded, number = f" {word} ", self.ngrams.get
         self.scores[row] = MISSING
-        for size in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            if known := [self.ngrams[g] for g in grams(word, size) if g in self.ngrams]:
-                self.scores[row] = self.ngram_scores[known].mean(0)
+        for size in range(min(LONGEST_GRAM, len(padded)), 0, -1):
+            if known := [k for i in range(len(padded) - size + 1) if (k := number(padded[i : i + size])) is not None]:
+                self.scores[row] = np.add.reduce(self.ngram_scores.take(known, 0), 0) / len(known)
                 break
         self[word] = row
         return row
